@@ -17,6 +17,7 @@ from ordermill.functions.dates import as_date, date_to_utc_timestamp, lit_date,
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
 
 GROUP_KEYS = ["order_date", "region", "channel"]
+DAILY_SALES_COLUMNS = [*GROUP_KEYS, "total_sales", "order_count", "unique_customers", "most_used_payment_method"]
 
 
 def customer_orders_summary(orders: DataFrame, as_of, active_days: int = 90) -> DataFrame:

@@ -10,14 +10,25 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermill.operators import alerts, cleaning, customers, marts, quality
+from ordermill.functions.dates import lit_utc_timestamp
+from ordermill.operators import alerts, cleaning, customers, history, landing, marts, quality
+from ordermill.plans import incremental
+from ordermill.session import new_run_dir
 from ordermill.sources.raw import read_raw, read_table
-from ordermill.tables import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
+from ordermill.tables import ALL_SPECS, CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
 
 # Parameters of the daily run that the named reports use.
 RUN_DATE = _dt.date(2025, 12, 31)
 PAY_URL = "https://pay.example.com/orders"
+# Snapshot merged into the history by customer_scd2_apply, and the day customers_as_of looks at.
+APPLY_SNAPSHOT_DATE = _dt.date(2025, 7, 1)
+AS_OF_DAY = _dt.date(2025, 3, 15)
+# Landing records at or after this time (UTC) are "new" for the incremental refresh.
+REFRESH_SINCE = _dt.datetime(2025, 12, 15, tzinfo=_dt.timezone.utc)
+# Landed order records later than this many days after their order date are reported as late.
+MAX_LAG_DAYS = 3
 
 
 def processed(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
@@ -111,3 +122,144 @@ def run_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_violations(read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, PAYMENTS))
+
+
+# --- data quality -----------------------------------------------------------------------------------------------
+
+def _raws(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t.name: read_raw(spark, data_dir, t) for t in ALL_SPECS}
+
+
+def _all_processed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t.name: processed(spark, data_dir, t) for t in ALL_SPECS}
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_audit(_raws(spark, data_dir))
+
+
+def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_keys(_raws(spark, data_dir))
+
+
+def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_duplicates(_raws(spark, data_dir))
+
+
+def check_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_values(_all_processed(spark, data_dir))
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_rows(processed(spark, data_dir, ORDER_ITEMS), processed(spark, data_dir, ORDERS),
+                               processed(spark, data_dir, CUSTOMERS), processed(spark, data_dir, PAYMENTS))
+
+
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_total_mismatches(processed(spark, data_dir, ORDERS), processed(spark, data_dir, ORDER_ITEMS))
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_invalid_rows(_raws(spark, data_dir))
+
+
+# --- customer history -------------------------------------------------------------------------------------------
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "customer_snapshots")
+
+
+def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.scd2_history(_snapshots(spark, data_dir))
+
+
+def customer_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    snaps = _snapshots(spark, data_dir)
+    earlier = history.scd2_history(snaps.where(F.col("snapshot_date") < F.lit(APPLY_SNAPSHOT_DATE)))
+    return history.scd2_apply(earlier, snaps.where(F.col("snapshot_date") == F.lit(APPLY_SNAPSHOT_DATE)))
+
+
+def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.as_of(customer_scd2_history(spark, data_dir), AS_OF_DAY)
+
+
+def sales_by_historical_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.sales_by_historical_region(processed(spark, data_dir, ORDERS),
+                                              customer_scd2_history(spark, data_dir))
+
+
+# --- late-landing files -----------------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_lines")
+
+
+def parse_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_landing_orders(_lines(spark, data_dir))
+
+
+def parse_landing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_landing_payments(_lines(spark, data_dir))
+
+
+def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.check_schema(_lines(spark, data_dir))
+
+
+def quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.quarantine_landing_lines(_lines(spark, data_dir))
+
+
+def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.redelivered_landing_files(_lines(spark, data_dir))
+
+
+def upsert_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.upsert_landing_orders(processed(spark, data_dir, ORDERS), _lines(spark, data_dir))
+
+
+def upsert_landing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.upsert_landing_payments(processed(spark, data_dir, PAYMENTS), _lines(spark, data_dir))
+
+
+def late_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.late_landing_orders(parse_landing_orders(spark, data_dir), MAX_LAG_DAYS)
+
+
+def _merge_states(spark: SparkSession, data_dir: str):
+    """Orders and payments merged with the records landed before REFRESH_SINCE, and with all records."""
+    since = lit_utc_timestamp(REFRESH_SINCE)
+    o_rec = parse_landing_orders(spark, data_dir)
+    p_rec = parse_landing_payments(spark, data_dir)
+    orders = processed(spark, data_dir, ORDERS)
+    payments = processed(spark, data_dir, PAYMENTS)
+    early_o, early_p = o_rec.where(F.col("landed_at") < since), p_rec.where(F.col("landed_at") < since)
+    return {
+        "orders_before": landing.upsert(orders, early_o, ORDERS),
+        "orders_after": landing.upsert(orders, o_rec, ORDERS),
+        "payments_before": landing.upsert(payments, early_p, PAYMENTS),
+        "payments_after": landing.upsert(payments, p_rec, PAYMENTS),
+        "new_orders": o_rec.where(F.col("landed_at") >= since),
+        "new_payments": p_rec.where(F.col("landed_at") >= since),
+    }
+
+
+def dates_to_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _merge_states(spark, data_dir)
+    return landing.dates_to_rebuild(s["orders_before"], s["orders_after"], s["payments_before"],
+                                    s["payments_after"], s["new_orders"], s["new_payments"])
+
+
+def refresh_daily_sales_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily sales table from the state before REFRESH_SINCE, refresh only the touched dates from the
+    fully merged state, and return the whole stored table read back."""
+    s = _merge_states(spark, data_dir)
+    cust = processed(spark, data_dir, CUSTOMERS)
+    path = new_run_dir(spark, "daily_sales") + "/daily_sales_aggregates"
+    incremental.write_partitioned(
+        marts.daily_sales_aggregates(s["orders_before"], cust, s["payments_before"]), path)
+    dates = landing.dates_to_rebuild(s["orders_before"], s["orders_after"], s["payments_before"],
+                                     s["payments_after"], s["new_orders"], s["new_payments"])
+    incremental.refresh_daily_sales(spark, path, dates, s["orders_after"], cust, s["payments_after"])
+    stored = spark.read.parquet(path)
+    return stored.select(*marts.DAILY_SALES_COLUMNS)
