@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import lit_utc_timestamp
-from ordermill.operators import alerts, cleaning, customers, history, landing, marts, quality
+from ordermill.operators import (alerts, behaviour, cleaning, customers, history, landing, marts, quality, reports,
+                                 runlog, timeseries)
 from ordermill.plans import incremental
 from ordermill.session import new_run_dir
 from ordermill.sources.raw import read_raw, read_table
@@ -29,6 +30,8 @@ AS_OF_DAY = _dt.date(2025, 3, 15)
 REFRESH_SINCE = _dt.datetime(2025, 12, 15, tzinfo=_dt.timezone.utc)
 # Landed order records later than this many days after their order date are reported as late.
 MAX_LAG_DAYS = 3
+# The time the freshness check runs at.
+FRESHNESS_NOW = _dt.datetime(2025, 12, 31, 12, 0, 0, tzinfo=_dt.timezone.utc)
 
 
 def processed(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
@@ -263,3 +266,137 @@ def refresh_daily_sales_partitions(spark: SparkSession, data_dir: str) -> DataFr
     incremental.refresh_daily_sales(spark, path, dates, s["orders_after"], cust, s["payments_after"])
     stored = spark.read.parquet(path)
     return stored.select(*marts.DAILY_SALES_COLUMNS)
+
+
+# --- business reports -------------------------------------------------------------------------------------------
+
+def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.order_payment_reconciliation(processed(spark, data_dir, ORDERS), processed(spark, data_dir, PAYMENTS))
+
+
+def overdue_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.overdue_unpaid_orders(processed(spark, data_dir, ORDERS), processed(spark, data_dir, PAYMENTS),
+                                         processed(spark, data_dir, CUSTOMERS), RUN_DATE, 2)
+
+
+def daily_sales_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_sales_by_currency(processed(spark, data_dir, ORDERS))
+
+
+def monthly_sales_by_region_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_sales_by_region_channel(_facts(spark, data_dir))
+
+
+def category_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_revenue_by_region(_facts(spark, data_dir))
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_products_by_category(_facts(spark, data_dir), 10)
+
+
+def payment_method_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_method_share(processed(spark, data_dir, ORDERS), processed(spark, data_dir, PAYMENTS))
+
+
+def average_basket_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.average_basket_by_channel(_facts(spark, data_dir))
+
+
+def cancelled_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cancelled_order_revenue(processed(spark, data_dir, ORDERS))
+
+
+def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.order_status_by_month(processed(spark, data_dir, ORDERS))
+
+
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_name_variants(processed(spark, data_dir, ORDER_ITEMS))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_outliers(processed(spark, data_dir, ORDER_ITEMS))
+
+
+def negative_net_revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.negative_net_revenue_lines(_facts(spark, data_dir))
+
+
+def reminder_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reminder_resend_report(read_table(spark, data_dir, "sent_reminders"))
+
+
+def payment_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_retry_outcomes(read_raw(spark, data_dir, PAYMENTS))
+
+
+def days_to_pay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.days_to_pay_percentiles(processed(spark, data_dir, ORDERS), processed(spark, data_dir, PAYMENTS))
+
+
+def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customers_without_orders(processed(spark, data_dir, CUSTOMERS), processed(spark, data_dir, ORDERS))
+
+
+def signup_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.signup_to_first_order(processed(spark, data_dir, CUSTOMERS), processed(spark, data_dir, ORDERS))
+
+
+def shared_contact_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shared_contact_customers(processed(spark, data_dir, CUSTOMERS))
+
+
+# --- customer behaviour and time series ---------------------------------------------------------------------------
+
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.customer_order_gaps(processed(spark, data_dir, ORDERS))
+
+
+def running_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.running_customer_spend(processed(spark, data_dir, ORDERS))
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.monthly_cohort_retention(processed(spark, data_dir, ORDERS))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.customer_rfm_scores(processed(spark, data_dir, ORDERS), RUN_DATE)
+
+
+def second_order_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.second_order_within_30_days(processed(spark, data_dir, ORDERS), 30)
+
+
+def rolling_7day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.rolling_7day_sales(processed(spark, data_dir, ORDERS), processed(spark, data_dir, CUSTOMERS))
+
+
+def sales_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.sales_anomaly_days(processed(spark, data_dir, ORDERS))
+
+
+# --- run log ----------------------------------------------------------------------------------------------------
+
+def _run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "run_log")
+
+
+def tasks_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks to rerun for the most recent run date in the log."""
+    log = _run_log(spark, data_dir)
+    last_day = log.agg(F.max("run_date")).first()[0]
+    return runlog.tasks_to_rerun(spark, log, last_day)
+
+
+def run_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runlog.run_failure_summary(_run_log(spark, data_dir))
+
+
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runlog.stale_tables(_run_log(spark, data_dir), FRESHNESS_NOW, 24)
+
+
+def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runlog.run_duration_percentiles(_run_log(spark, data_dir))

@@ -25,7 +25,7 @@ def norm(v):
             return "NaN"
         if f == 0:
             return "0"
-        return f"{f:.9g}"
+        return f"{f:.7g}"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
