@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import lit_utc_timestamp
-from ordermill.operators import (alerts, behaviour, cleaning, customers, history, landing, marts, quality, reports,
-                                 runlog, timeseries)
+from ordermill.operators import (alerts, baskets, behaviour, cleaning, customers, history, identity, landing, marts,
+                                 quality, reports, runlog, sketches, timeseries)
+from ordermill.plans.daily import DailyRun
+from ordermill.sources import sinks
 from ordermill.plans import incremental
 from ordermill.session import new_run_dir
 from ordermill.sources.raw import read_raw, read_table
@@ -400,3 +402,53 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.run_duration_percentiles(_run_log(spark, data_dir))
+
+
+# --- approximate aggregates, baskets, identities ------------------------------------------------------------------
+
+def approx_unique_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_unique_customers_daily(processed(spark, data_dir, ORDERS),
+                                                  processed(spark, data_dir, CUSTOMERS),
+                                                  processed(spark, data_dir, PAYMENTS))
+
+
+def approx_days_to_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_days_to_pay_quantiles(processed(spark, data_dir, ORDERS),
+                                                 processed(spark, data_dir, PAYMENTS))
+
+
+def approx_order_value_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles_by_region(processed(spark, data_dir, ORDERS),
+                                                           processed(spark, data_dir, CUSTOMERS))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_products(processed(spark, data_dir, ORDER_ITEMS))
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(processed(spark, data_dir, ORDER_ITEMS), 0.01)
+
+
+def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_co_purchase_pairs(processed(spark, data_dir, ORDER_ITEMS), 5)
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(processed(spark, data_dir, CUSTOMERS))
+
+
+# --- storage round trips and the daily run ------------------------------------------------------------------------
+
+def csv_round_trip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed customers exported as headed CSV and read back with the declared processed schema."""
+    df = processed(spark, data_dir, CUSTOMERS)
+    path = new_run_dir(spark, "csv_export") + "/customers"
+    sinks.write_csv(df, path)
+    return sinks.read_csv(spark, path, df.schema)
+
+
+def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run into a fresh zone folder: rows written per task output."""
+    root = new_run_dir(spark, "daily_run")
+    return DailyRun(spark, data_dir, root, RUN_DATE, RUN_DATE, PAY_URL).run()
