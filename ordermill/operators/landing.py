@@ -310,7 +310,7 @@ FROM ({PARSE_LANDING_ORDERS_SQL})
 WHERE order_date IS NOT NULL AND date_diff('day', order_date, CAST(landed_at AS DATE)) > 3"""
 
 
-def _latest_cte(kind: str, name: str, landed_filter: str) -> str:
+def latest_cte_sql(kind: str, name: str, landed_filter: str) -> str:
     key = KIND_SPECS[kind].key
     parse = _parse_sql(kind)
     return (f"{name} AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY landed_at DESC, "
@@ -318,7 +318,7 @@ def _latest_cte(kind: str, name: str, landed_filter: str) -> str:
             f"WHERE _rn = 1)")
 
 
-def _merged_sql(kind: str, latest_name: str) -> str:
+def merged_sql(kind: str, latest_name: str) -> str:
     table = KIND_SPECS[kind]
     key = table.key
     rule = {"orders": "total_amount > 0",
@@ -328,21 +328,21 @@ def _merged_sql(kind: str, latest_name: str) -> str:
             f"(SELECT {key} FROM {latest_name}) UNION ALL SELECT {out_cols} FROM {latest_name} WHERE {rule}")
 
 
-UPSERT_LANDING_ORDERS_SQL = (PROCESSED_TABLES_SQL + ", " + _latest_cte("orders", "lo", "true")
-                             + "\n" + _merged_sql("orders", "lo"))
-UPSERT_LANDING_PAYMENTS_SQL = (PROCESSED_TABLES_SQL + ", " + _latest_cte("payments", "lp", "true")
-                               + "\n" + _merged_sql("payments", "lp"))
+UPSERT_LANDING_ORDERS_SQL = (PROCESSED_TABLES_SQL + ", " + latest_cte_sql("orders", "lo", "true")
+                             + "\n" + merged_sql("orders", "lo"))
+UPSERT_LANDING_PAYMENTS_SQL = (PROCESSED_TABLES_SQL + ", " + latest_cte_sql("payments", "lp", "true")
+                               + "\n" + merged_sql("payments", "lp"))
 
 # Merged tables before (records landed before 2025-12-15 UTC) and after (all records) a refresh.
 _SINCE = "TIMESTAMPTZ '2025-12-15 00:00:00+00'"
 MERGED_BEFORE_AND_AFTER_CTE_SQL = (
     PROCESSED_TABLES_SQL + ", "
-    + _latest_cte("orders", "lo_b", f"landed_at < {_SINCE}") + ", "
-    + _latest_cte("orders", "lo_a", "true") + ", "
-    + _latest_cte("payments", "lp_b", f"landed_at < {_SINCE}") + ", "
-    + _latest_cte("payments", "lp_a", "true") + ", "
-    + f"ob AS ({_merged_sql('orders', 'lo_b')}), oa AS ({_merged_sql('orders', 'lo_a')}), "
-    + f"pb AS ({_merged_sql('payments', 'lp_b')}), pa AS ({_merged_sql('payments', 'lp_a')})")
+    + latest_cte_sql("orders", "lo_b", f"landed_at < {_SINCE}") + ", "
+    + latest_cte_sql("orders", "lo_a", "true") + ", "
+    + latest_cte_sql("payments", "lp_b", f"landed_at < {_SINCE}") + ", "
+    + latest_cte_sql("payments", "lp_a", "true") + ", "
+    + f"ob AS ({merged_sql('orders', 'lo_b')}), oa AS ({merged_sql('orders', 'lo_a')}), "
+    + f"pb AS ({merged_sql('payments', 'lp_b')}), pa AS ({merged_sql('payments', 'lp_a')})")
 
 DATES_TO_REBUILD_SQL = MERGED_BEFORE_AND_AFTER_CTE_SQL + f""",
 t_o AS (SELECT DISTINCT order_id FROM ({_parse_sql("orders")}) WHERE landed_at >= {_SINCE} AND order_id IS NOT NULL),
@@ -381,3 +381,50 @@ SELECT m.order_date, m.region, m.channel, m.total_sales, m.order_count, m.unique
        pm.payment_method AS most_used_payment_method
 FROM m JOIN pm ON m.order_date = pm.order_date AND m.region = pm.region AND m.channel = pm.channel
 WHERE pm.rk = 1"""
+
+
+def _bad_field_sql(f: str, dtype: T.DataType) -> str:
+    if dtype == T.DateType():
+        return (f"(NOT regexp_matches({f}, '{DATE_FIELD_PATTERN}') OR try_strptime(regexp_extract({f}, "
+                f"'{DATE_FIELD_PATTERN}', 1), '%Y-%m-%d') IS NULL)")
+    return f"NOT regexp_matches({f}, '{NUMBER_FIELD_PATTERN}')"
+
+
+def _lines_sql(kind: str) -> str:
+    return (f"(SELECT *, string_split(text, ',') AS f FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text "
+            f"FROM landing_lines WHERE contains(file_name, '{KIND_FOLDERS[kind]}')) WHERE line_no = 1 OR text <> '')")
+
+
+def _quarantine_sql(kind: str) -> str:
+    table = KIND_SPECS[kind]
+    n = len(table.schema.fields)
+    whens = [f"WHEN len(f) <> {n} THEN 'field_count'"]
+    for i, fld in enumerate(table.schema.fields):
+        if fld.dataType != T.StringType():
+            v = f"nullif(f[{i + 1}], '')"
+            whens.append(f"WHEN {v} IS NOT NULL AND {_bad_field_sql(v, fld.dataType)} THEN 'unparsable:{fld.name}'")
+    return (f"SELECT file_name, line_no, line, landed_at, CASE {' '.join(whens)} END AS reason "
+            f"FROM {_lines_sql(kind)} WHERE line_no > 1")
+
+
+QUARANTINE_LANDING_LINES_SQL = ("SELECT * FROM (" + _quarantine_sql("orders") + " UNION ALL "
+                                + _quarantine_sql("payments") + ") WHERE reason IS NOT NULL")
+
+
+def _check_schema_sql(kind: str) -> str:
+    table = KIND_SPECS[kind]
+    parts = []
+    for i, fld in enumerate(table.schema.fields):
+        v = f"nullif(f[{i + 1}], '')"
+        bad = "false" if fld.dataType == T.StringType() else f"{v} IS NOT NULL AND {_bad_field_sql(v, fld.dataType)}"
+        parts.append(
+            f"SELECT file_name, {i + 1} AS position, '{fld.name}' AS declared_name, "
+            f"'{TYPE_NAMES[fld.dataType]}' AS declared_type, "
+            f"max(CASE WHEN line_no = 1 AND len(f) > {i} THEN f[{i + 1}] END) AS header_name, "
+            f"count(*) FILTER (WHERE line_no > 1 AND len(f) <= {i}) AS missing_fields, "
+            f"count(*) FILTER (WHERE line_no > 1 AND {bad}) AS unparsable_values "
+            f"FROM {_lines_sql(kind)} GROUP BY file_name")
+    return " UNION ALL ".join(parts)
+
+
+CHECK_SCHEMA_SQL = _check_schema_sql("orders") + " UNION ALL " + _check_schema_sql("payments")

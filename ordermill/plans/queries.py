@@ -17,6 +17,7 @@ from ordermill.operators import (alerts, baskets, behaviour, cleaning, customers
                                  quality, reports, runlog, sketches, timeseries)
 from ordermill.plans.daily import DailyRun
 from ordermill.sources import sinks
+from ordermill.streaming import landing as streams
 from ordermill.plans import incremental
 from ordermill.session import new_run_dir
 from ordermill.sources.raw import read_raw, read_table
@@ -452,3 +453,56 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run into a fresh zone folder: rows written per task output."""
     root = new_run_dir(spark, "daily_run")
     return DailyRun(spark, data_dir, root, RUN_DATE, RUN_DATE, PAY_URL).run()
+
+
+# --- streaming ingestion of landed files --------------------------------------------------------------------------
+
+def _landing_source(data_dir: str) -> str:
+    """The landed-lines table as a file-stream source (a glob, so a single file or a folder both work)."""
+    path = f"{data_dir.rstrip('/')}/landing_lines.parquet"
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = new_run_dir(spark, label)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_ingest_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed order files into the processed orders (run to the end of the available files)."""
+    out, ck = _stream_dirs(spark, "stream_orders")
+    streams.ingest_landing(streams.landing_stream(spark, _landing_source(data_dir)), "orders", out, ck) \
+        .awaitTermination()
+    return streams.merged_orders(spark, processed(spark, data_dir, ORDERS), out)
+
+
+def stream_ingest_landing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_payments")
+    streams.ingest_landing(streams.landing_stream(spark, _landing_source(data_dir)), "payments", out, ck) \
+        .awaitTermination()
+    return streams.merged_payments(spark, processed(spark, data_dir, PAYMENTS), out)
+
+
+def stream_quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_quarantine")
+    streams.quarantine_stream(streams.landing_stream(spark, _landing_source(data_dir)), out, ck).awaitTermination()
+    return streams.quarantined(spark, out)
+
+
+def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_totals")
+    streams.daily_totals_stream(spark, streams.landing_stream(spark, _landing_source(data_dir)), out, ck) \
+        .awaitTermination()
+    return streams.daily_totals(spark, out)
+
+
+def stream_late_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed payments into reminder alerts against the fully merged orders; returns the alerts of the
+    latest payment records (one per payment id)."""
+    out, ck = _stream_dirs(spark, "stream_alerts")
+    orders = upsert_landing_orders(spark, data_dir)
+    cust = processed(spark, data_dir, CUSTOMERS)
+    sent = read_table(spark, data_dir, "sent_reminders")
+    streams.alerts_stream(spark, streams.landing_stream(spark, _landing_source(data_dir)), orders, cust, sent,
+                          out, ck).awaitTermination()
+    return streams.late_payment_alerts(streams.winners(spark, out, "payments"), orders, cust, sent)
