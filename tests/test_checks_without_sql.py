@@ -28,11 +28,15 @@ def test_approx_unique_customers_within_bounds(spark, sf_dir):
 
 
 def _rank_ok(values, v, p, n):
+    """Some 1-based rank of ``v`` lies within 0.01 n of p n, widened to the nearest whole ranks (for small n the
+    band is narrower than one rank)."""
+    if v not in values:
+        return False
     ordered = sorted(values)
-    lo = ordered.index(v)
-    hi = n - 1 - ordered[::-1].index(v)
-    # some rank of v (1-based) lies within 0.01 n of p n
-    return v in values and (lo + 1) - 0.01 * n <= p * n + 1e-9 and p * n - 1e-9 <= (hi + 1) + 0.01 * n
+    lo = ordered.index(v) + 1
+    hi = n - ordered[::-1].index(v)
+    band_lo, band_hi = math.floor(p * n - 0.01 * n), math.ceil(p * n + 0.01 * n)
+    return lo <= band_hi and hi >= band_lo
 
 
 def test_approx_days_to_pay_quantiles_rank_error(spark, sf_dir):
