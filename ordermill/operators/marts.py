@@ -103,16 +103,27 @@ def daily_sales_aggregates(orders: DataFrame, customers: DataFrame, payments: Da
         raise ValueError("ties must be 'all' or 'first'")
     rows = sales_rows(orders, customers, payments)
 
-    # Per order first: an order lives in exactly one group, so counting orders needs no distinct.
-    per_order = rows.groupBy("order_id", "customer_id", *GROUP_KEYS).agg(
-        (F.first("total_amount") if count_orders_once else F.sum("total_amount")).alias("sales"))
+    # One aggregate right after the join (which is already partitioned by order_id, so it needs no shuffle)
+    # feeds both branches below. Every column is a grouping key, so neither branch can prune it differently:
+    # the exchanges under it are identical and Spark computes the cleaning and joins once.
+    per_order_method = rows.groupBy("order_id", "customer_id", *GROUP_KEYS, "total_amount", "payment_method").agg(
+        F.count(F.lit(1)).alias("_n"))
+    if not keep_null_groups:
+        per_order_method = per_order_method.where(
+            F.col("order_date").isNotNull() & F.col("region").isNotNull() & F.col("channel").isNotNull())
+    per_order = per_order_method.groupBy("order_id", "customer_id", *GROUP_KEYS, "total_amount").agg(
+        F.sum("_n").alias("_pays"))
+    # Every order here has at least one payment (_pays >= 1). Referencing _pays in both modes keeps the payment
+    # method in the shared aggregate's keys, so the optimizer cannot prune the two branches apart.
+    sales = (F.when(F.col("_pays") > 0, F.col("total_amount")) if count_orders_once
+             else F.col("total_amount") * F.col("_pays"))
     metrics = per_order.groupBy(*GROUP_KEYS).agg(
-        F.sum("sales").alias("total_sales"),
+        F.sum(sales).alias("total_sales"),
         F.count("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
 
-    method_counts = rows.groupBy(*GROUP_KEYS, "payment_method").agg(F.count(F.lit(1)).alias("_uses"))
+    method_counts = per_order_method.groupBy(*GROUP_KEYS, "payment_method").agg(F.sum("_n").alias("_uses"))
     if ties == "all":
         top_uses = method_counts.groupBy(*GROUP_KEYS).agg(F.max("_uses").alias("_uses"))
         top = (method_counts.join(top_uses, [method_counts[k].eqNullSafe(top_uses[k]) for k in GROUP_KEYS]
@@ -124,9 +135,6 @@ def daily_sales_aggregates(orders: DataFrame, customers: DataFrame, payments: Da
                            F.col("payment_method").alias("m"))).alias("_best"))
         top = best.select(*GROUP_KEYS, F.col("_best.m").alias("most_used_payment_method"))
 
-    if not keep_null_groups:
-        metrics = metrics.where(F.col("order_date").isNotNull() & F.col("region").isNotNull()
-                                & F.col("channel").isNotNull())
     out = metrics.join(top, [metrics[k].eqNullSafe(top[k]) for k in GROUP_KEYS], "inner")
     return out.select(*[metrics[k] for k in GROUP_KEYS], "total_sales", "order_count", "unique_customers",
                       "most_used_payment_method")
