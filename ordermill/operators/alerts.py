@@ -97,12 +97,14 @@ def run_notices(run_log: DataFrame, recipients: DataFrame) -> DataFrame:
     """One notice per finished attempt ('failed' or 'success') and distinct recipient.
 
     Rows logged twice count once. The body has the finish time in UTC, stage and table, and the error (failure)
-    or output path (success), HTML-escaped with line breaks kept. Recipients are a handful of staff, so they are
-    broadcast; the run log side is never collected.
+    or output path (success), HTML-escaped with line breaks kept. The staff list is a handful of addresses,
+    checked against ``MAX_RECIPIENTS``; it is sorted and attached to every notice as a literal array, so the
+    run log is never joined against it or collected.
     """
     log = run_log.dropDuplicates(["run_id"]).where(F.col("status").isin("failed", "success"))
-    to = recipients.select(F.col("email").alias("recipient")).where(F.col("recipient").isNotNull()).distinct()
-    if to.limit(MAX_RECIPIENTS + 1).count() > MAX_RECIPIENTS:
+    to = recipients.where(F.col("email").isNotNull()).select("email").distinct().limit(MAX_RECIPIENTS + 1)
+    emails = sorted(r["email"] for r in to.collect())
+    if len(emails) > MAX_RECIPIENTS:
         raise ValueError(f"more than {MAX_RECIPIENTS} notification recipients")
     failed = F.col("status") == "failed"
     subject = F.format_string(
@@ -116,8 +118,9 @@ def run_notices(run_log: DataFrame, recipients: DataFrame) -> DataFrame:
         F.lit("<p>Stage: "), html_escape(or_blank("stage")), F.lit("</p>"),
         F.lit("<p>Table: "), html_escape(or_blank("table_name")), F.lit("</p>"),
         detail, F.lit("</body></html>"))
-    return log.join(F.broadcast(to), how="cross").select(
-        "run_id", "recipient", subject.alias("subject"), body.alias("body"))
+    addressed = log.select("*", F.explode(F.array(*[F.lit(e) for e in emails]).cast("array<string>"))
+                           .alias("recipient"))
+    return addressed.select("run_id", "recipient", subject.alias("subject"), body.alias("body"))
 
 
 # --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
