@@ -17,7 +17,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from ordermill.session import build_session
-    s = build_session("local[4]", app_name="ordermill-tests", shuffle_partitions=8,
+    s = build_session("local[8]", app_name="ordermill-tests", shuffle_partitions=8,
                       extra={"spark.driver.memory": "4g"})
     s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s

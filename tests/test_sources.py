@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from compare import rows_of_spark
+from compare import rows_of_spark, same_rows
 from ordermill.operators import quality
 from ordermill.plans import queries as q
 from ordermill.plans.incremental import write_partitioned
@@ -54,4 +54,4 @@ def test_partitioned_round_trip(spark, small_dir, tmp_path):
     dated = [d for d in folders if d != "order_date=__HIVE_DEFAULT_PARTITION__"]   # NULL dates
     assert dated and all(dt.date.fromisoformat(d.split("=")[1]) for d in dated)
     back = spark.read.parquet(out).select(*facts.columns)
-    assert rows_of_spark(back) == rows_of_spark(facts)
+    assert same_rows(rows_of_spark(back), rows_of_spark(facts))
