@@ -196,17 +196,22 @@ def _norm_status(c: str = "payment_status"):
 def payment_retry_outcomes(raw_payments: DataFrame) -> DataFrame:
     """How often a failed attempt is followed, on or after its date, by a completed payment of the same order.
 
-    The earliest later completion is a running minimum over each order's payments in descending date order,
-    a streaming window frame, so no pairs of attempts are formed.
+    Payments are first reduced to one row per (order, day) with a "completed that day" flag; the earliest
+    completion on or after each day is a running minimum over the order's days in descending order, so the
+    window holds at most one row per calendar day of an order, and no pairs of attempts are formed.
     """
     rows = (raw_payments.distinct()
             .where(F.col("order_id").isNotNull() & F.col("payment_date").isNotNull())
             .withColumn("_st", _norm_status()))
+    days = rows.groupBy("order_id", "payment_date").agg(
+        F.max(F.col("_st") == "completed").alias("_done"))
     later = Window.partitionBy("order_id").orderBy(F.col("payment_date").desc()) \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_next_done", F.min(F.when(F.col("_st") == "completed", F.col("payment_date"))).over(later))
-    failed = rows.where(F.col("_st") == "failed").withColumn(
-        "_days", F.datediff("_next_done", "payment_date"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.select("order_id", "payment_date",
+                       F.min(F.when(F.col("_done"), F.col("payment_date"))).over(later).alias("_next_done"))
+    failed = (rows.where(F.col("_st") == "failed").select("order_id", "payment_date", "payment_method")
+              .join(days, ["order_id", "payment_date"], "inner")
+              .withColumn("_days", F.datediff("_next_done", "payment_date")))
     counts = failed.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("failed_attempts"), F.count("_next_done").alias("recovered"))
     med = exact_percentiles(failed, ["payment_method"], "_days", {"median_days_to_recover": 0.5}).select(
