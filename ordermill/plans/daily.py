@@ -105,9 +105,14 @@ class DailyRun:
         return [t for t in DAILY_TASKS if (t[1], t[2]) in todo]
 
     def run(self) -> DataFrame:
-        """Run the pending tasks stage by stage; returns (table_name, rows_written) of every task's output."""
+        """Run the pending tasks stage by stage; returns (table_name, rows_written) of every task's output.
+
+        The tasks of one stage are independent: a failure does not stop its siblings, but it stops every later
+        stage, and the first error is raised once the stage is done.
+        """
         log = self._log()
         for stage_order in (1, 2, 3):
+            errors = []
             for _, stage, table_name in [t for t in self.pending_tasks() if t[0] == stage_order]:
                 attempt = self._attempt_of(log, stage, table_name)
                 started = _dt.datetime.now(_dt.timezone.utc)
@@ -121,9 +126,12 @@ class DailyRun:
                 except Exception as exc:
                     self._record(stage, table_name, attempt, "failed", started,
                                  error="".join(traceback.format_exception(exc)))
-                    self.write_notices()
-                    raise
+                    errors.append(exc)
+                    continue
                 self._record(stage, table_name, attempt, "success", started, rows=rows, output=path)
+            if errors:
+                self.write_notices()
+                raise errors[0]
         self.write_notices()
         return self.outcomes()
 
