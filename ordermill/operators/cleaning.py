@@ -4,30 +4,31 @@ The order is fixed: deduplicate **then** filter. A key whose survivor breaks the
 of its rows would have passed; filtering first would give different rows.
 
 The survivor of a key is the first row when sorted by the other columns in schema order, ascending, NULLs last
-(strings by code point, NaN above every number). It is found with ``min`` over a NULLs-last struct inside a
-grouped aggregate, so Spark combines duplicates map-side before the shuffle: a key holding a large share of the
-rows (for example the NULL key) is reduced in every map task instead of landing whole in one reducer.
+(strings by code point, NaN above every number). It is ``row_number() == 1`` over the key, which Spark plans as
+a group limit before and after the shuffle: duplicates are dropped in every map task first, so a key holding a
+large share of the rows (for example the NULL key) never lands whole in one reducer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import date_to_utc_timestamp
-from ordermill.functions.ordering import nulls_last_key, unpack_key
 from ordermill.tables import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
 
 
 def survivors(raw: DataFrame, table: TableSpec, order_by: list[str] | None = None) -> DataFrame:
-    """One row per key (all NULL keys together), the first by ``order_by`` (default: non-key columns)."""
+    """One row per key (all NULL keys together), the first by ``order_by`` (default: non-key columns).
+
+    ``row_number() == 1`` over the key is planned as a group limit on both sides of the shuffle: each map task
+    keeps only its first row per key before anything is exchanged, so a hot key (the NULL key, a key repeated
+    many times) ships one row per task, never all its rows.
+    """
     order_by = order_by or table.non_key_columns
     rest = [c for c in table.non_key_columns if c not in order_by]
-    ranked = order_by + rest
-    picked = (raw.groupBy(table.key)
-              .agg(F.min(nulls_last_key(ranked)).alias("_row")))
-    by_name = dict(zip(ranked, unpack_key("_row", ranked)))
-    return picked.select(F.col(table.key), *[by_name[c] for c in table.non_key_columns]).select(*table.columns)
+    w = Window.partitionBy(table.key).orderBy(*[F.col(c).asc_nulls_last() for c in order_by + rest])
+    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*table.columns)
 
 
 def to_processed_types(df: DataFrame, table: TableSpec) -> DataFrame:
