@@ -449,6 +449,14 @@ def csv_round_trip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, df.schema)
 
 
+def partitioned_round_trip_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts written partitioned by order_date (folders order_date=yyyy-MM-dd) and read back."""
+    facts = _facts(spark, data_dir)
+    path = new_run_dir(spark, "facts_export") + "/order_facts"
+    incremental.write_partitioned(facts, path)
+    return spark.read.parquet(path).select(*facts.columns)
+
+
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run into a fresh zone folder: rows written per task output."""
     root = new_run_dir(spark, "daily_run")
