@@ -123,7 +123,7 @@ def run_notices(run_log: DataFrame, recipients: DataFrame) -> DataFrame:
     return addressed.select("run_id", "recipient", subject.alias("subject"), body.alias("body"))
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 
 DELAYED_PAYMENTS_SQL = PROCESSED_TABLES_SQL + """

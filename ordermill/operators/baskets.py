@@ -59,7 +59,7 @@ def product_co_purchase_pairs(items: DataFrame, min_orders: int = 5) -> DataFram
         (F.col("pair_orders") * F.lit(n) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
 
 
-# --- reference SQL (DuckDB) for tests: a brute-force pair count over all baskets ----------------------------------
+# --- the same results as DuckDB SQL, for tests: a brute-force pair count over all baskets ----------------------------------
 
 PRODUCT_CO_PURCHASE_PAIRS_SQL = PROCESSED_TABLES_SQL + """,
 b AS (SELECT DISTINCT order_id, product_id FROM p_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),

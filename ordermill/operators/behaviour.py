@@ -117,7 +117,7 @@ def second_order_within_30_days(orders: DataFrame, days: int = 30) -> DataFrame:
         .withColumn("conversion_rate", F.col("converted") / F.col("new_customers"))
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 _DATED_ORDERS = """,
 d AS (SELECT *, CAST(order_date AS DATE) AS day FROM p_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)"""

@@ -69,7 +69,7 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     return clean(raw, PAYMENTS)
 
 
-# --- reference SQL (DuckDB) for tests -----------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests -----------------------------------------------------------------------------
 
 def _processed_sql(table: TableSpec) -> str:
     order = ", ".join(f"{c} ASC NULLS LAST" for c in table.non_key_columns)

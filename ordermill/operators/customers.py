@@ -34,7 +34,7 @@ def first_time_buyers(orders: DataFrame, as_of, days: int = 7) -> DataFrame:
             .where(F.col("first_order_date") >= cutoff))
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 
 TOP_CUSTOMERS_BY_REGION_SQL = ORDER_FACTS_CTE_SQL + """,

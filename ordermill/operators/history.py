@@ -105,7 +105,7 @@ def sales_by_historical_region(orders: DataFrame, history: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("total_sales"))
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 CUSTOMER_SCD2_HISTORY_CTE_SQL = """
 WITH s AS (

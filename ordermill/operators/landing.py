@@ -267,7 +267,7 @@ def dates_to_rebuild(orders_before: DataFrame, orders_after: DataFrame, payments
     return dates_b.unionByName(dates_a).where(F.col("order_date").isNotNull()).distinct()
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 def _parse_sql(kind: str) -> str:
     table = KIND_SPECS[kind]

@@ -146,7 +146,7 @@ def daily_sales_one_row_per_group(orders: DataFrame, customers: DataFrame, payme
                                   keep_null_groups=True)
 
 
-# --- reference SQL (DuckDB) for tests, over the processed tables of cleaning.PROCESSED_TABLES_SQL ----------------
+# --- the same results as DuckDB SQL, for tests, over the processed tables of cleaning.PROCESSED_TABLES_SQL ----------------
 
 
 CUSTOMER_ORDERS_SUMMARY_SQL = PROCESSED_TABLES_SQL + """

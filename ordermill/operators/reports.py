@@ -272,7 +272,7 @@ def shared_contact_customers(customers: DataFrame) -> DataFrame:
     return per.where(F.col("customer_count") >= 2)
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 _MONTH_OF_ORDER = "CAST(date_trunc('month', CAST(order_date AS DATE)) AS DATE)"
 

@@ -84,7 +84,7 @@ def run_duration_percentiles(run_log: DataFrame) -> DataFrame:
         "stage", "table_name", F.col("n").cast("long").alias("runs"), "p50", "p95", "max_s")
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 _UNIQUE_RUNS = "u AS (SELECT DISTINCT * FROM run_log)"
 

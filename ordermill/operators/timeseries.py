@@ -57,7 +57,7 @@ def sales_anomaly_days(orders: DataFrame, lookback: int = 28, threshold: float =
         ((F.col("day_sales") - F.col("baseline_mean")) / F.col("baseline_std")).alias("z_score"))
 
 
-# --- reference SQL (DuckDB) for tests ---------------------------------------------------------------------------
+# --- the same results as DuckDB SQL, for tests ---------------------------------------------------------------------------
 
 ROLLING_7DAY_SALES_SQL = PROCESSED_TABLES_SQL + """,
 j AS (SELECT c.region, CAST(o.order_date AS DATE) AS day, o.total_amount FROM p_orders o

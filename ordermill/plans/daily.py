@@ -154,7 +154,7 @@ class DailyRun:
         write_table(self.notices(), f"{self.root.rstrip('/')}/notices/run_date={self.run_date.isoformat()}")
 
 
-# --- reference SQL (DuckDB) for tests: the row count of every task's output ----------------------------------------
+# --- the same results as DuckDB SQL, for tests: the row count of every task's output ----------------------------------------
 
 DAILY_ETL_RUN_SQL = PROCESSED_TABLES_SQL + """,
 f AS (SELECT i.order_item_id FROM p_order_items i JOIN p_orders o ON i.order_id = o.order_id

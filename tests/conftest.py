@@ -5,7 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-# Raw and reference tables the tests register in DuckDB under their own names.
+# Tables the tests register in DuckDB under their own names.
 TABLES = ["raw_customers", "raw_employees", "raw_orders", "raw_order_items", "raw_payments", "customer_snapshots",
           "landing_lines", "sent_reminders", "run_log"]
 
