@@ -44,7 +44,8 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
                        (F.coalesce("_offer", "label") < F.col("label")).alias("_moved")))
         new = checkpoint(new) if round_no % CHECKPOINT_EVERY == 0 else new.persist()
         moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
+        previous, labels = labels, new.drop("_moved")
+        previous.unpersist()
         if moved == 0:
             break
     else:
