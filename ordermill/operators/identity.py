@@ -36,6 +36,7 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     edges = checkpoint(contact_links(customers))
     labels = checkpoint(ids.withColumn("label", F.col("customer_id")))
+    cached = None
     for round_no in range(1, MAX_ROUNDS + 1):
         contact_label = (edges.join(labels, "customer_id").groupBy("contact").agg(F.min("label").alias("label")))
         offered = (edges.join(contact_label, "contact").groupBy("customer_id").agg(F.min("label").alias("_offer")))
@@ -44,8 +45,10 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
                        (F.coalesce("_offer", "label") < F.col("label")).alias("_moved")))
         new = checkpoint(new) if round_no % CHECKPOINT_EVERY == 0 else new.persist()
         moved = new.where("_moved").limit(1).count()
-        previous, labels = labels, new.drop("_moved")
-        previous.unpersist()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if new.storageLevel.useMemory or new.storageLevel.useDisk else None
+        labels = new.drop("_moved")
         if moved == 0:
             break
     else:
