@@ -55,3 +55,18 @@ def test_partitioned_round_trip(spark, small_dir, tmp_path):
     assert dated and all(dt.date.fromisoformat(d.split("=")[1]) for d in dated)
     back = spark.read.parquet(out).select(*facts.columns)
     assert same_rows(rows_of_spark(back), rows_of_spark(facts))
+
+
+def test_full_rebuild_replaces_and_refresh_keeps_other_partitions(spark, tmp_path):
+    out = str(tmp_path / "daily")
+    first = spark.createDataFrame([(dt.date(2025, 3, 1), 1), (dt.date(2025, 3, 2), 2)], "order_date date, x int")
+    write_partitioned(first, out)
+    second = spark.createDataFrame([(dt.date(2025, 3, 2), 3)], "order_date date, x int")
+    write_partitioned(second, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("order_date=")) == ["order_date=2025-03-02"]
+    write_partitioned(first, out)
+    kept = os.path.join(out, "order_date=2025-03-01")
+    before = {f: os.stat(os.path.join(kept, f)).st_mtime_ns for f in os.listdir(kept)}
+    write_partitioned(second, out, only_present=True)
+    assert {f: os.stat(os.path.join(kept, f)).st_mtime_ns for f in os.listdir(kept)} == before
+    assert sorted(r["x"] for r in spark.read.parquet(out).collect()) == [1, 3]
