@@ -93,10 +93,12 @@ def parse_records(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def parse_landing_orders(lines: DataFrame) -> DataFrame:
+    """Typed order records of landed order files (fields by position, header skipped)."""
     return parse_records(lines, "orders")
 
 
 def parse_landing_payments(lines: DataFrame) -> DataFrame:
+    """Typed payment records of landed payment files (fields by position, whatever the header says)."""
     return parse_records(lines, "payments")
 
 
@@ -219,10 +221,12 @@ def to_processed(records: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def upsert_landing_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Processed orders merged with the records parsed from landed order files."""
     return upsert(orders, parse_landing_orders(lines), ORDERS)
 
 
 def upsert_landing_payments(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Processed payments merged with the records parsed from landed payment files."""
     return upsert(payments, parse_landing_payments(lines), PAYMENTS)
 
 

@@ -50,22 +50,27 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- raw -> processed loads -------------------------------------------------------------------------------------
 
 def process_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed customers: one row per customer_id, signup date as a UTC-midnight timestamp."""
     return processed(spark, data_dir, CUSTOMERS)
 
 
 def process_raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed employees: one row per employee_id, start date as a UTC-midnight timestamp."""
     return processed(spark, data_dir, EMPLOYEES)
 
 
 def process_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed orders: one row per order_id, then only totals above zero (NaN passes)."""
     return processed(spark, data_dir, ORDERS)
 
 
 def process_raw_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed order lines: one row per order_item_id, nothing filtered."""
     return processed(spark, data_dir, ORDER_ITEMS)
 
 
 def process_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed payments: one row per payment_id, then NULL, failed and cancelled statuses dropped."""
     return processed(spark, data_dir, PAYMENTS)
 
 
@@ -76,6 +81,7 @@ def build_customer_orders_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def build_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-level order facts with customer attributes and net revenue."""
     return _facts(spark, data_dir)
 
 
@@ -201,10 +207,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order records of the landed order files, one per data line."""
     return landing.parse_landing_orders(_lines(spark, data_dir))
 
 
 def parse_landing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed payment records of the landed payment files, one per data line."""
     return landing.parse_landing_payments(_lines(spark, data_dir))
 
 
@@ -221,10 +229,12 @@ def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed orders merged with the landed order records, latest landed version winning."""
     return landing.upsert_landing_orders(processed(spark, data_dir, ORDERS), _lines(spark, data_dir))
 
 
 def upsert_landing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed payments merged with the landed payment records, latest landed version winning."""
     return landing.upsert_landing_payments(processed(spark, data_dir, PAYMENTS), _lines(spark, data_dir))
 
 
@@ -485,6 +495,7 @@ def stream_ingest_landing_orders(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_ingest_landing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed payment files into the processed payments (to the end of the available files)."""
     out, ck = _stream_dirs(spark, "stream_payments")
     streams.ingest_landing(streams.landing_stream(spark, _landing_source(data_dir)), "payments", out, ck) \
         .awaitTermination()
@@ -498,6 +509,7 @@ def stream_quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-date totals of the latest landed order records, kept up to date by a stream."""
     out, ck = _stream_dirs(spark, "stream_totals")
     streams.daily_totals_stream(spark, streams.landing_stream(spark, _landing_source(data_dir)), out, ck) \
         .awaitTermination()
