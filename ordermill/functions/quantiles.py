@@ -18,17 +18,28 @@ from pyspark.sql import functions as F
 from ordermill.session import checkpoint
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+# Distinct values per group up to which a group's histogram is ranked inside one window partition.
+MAX_VALUES_PER_WINDOW = 1_000_000
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                      max_values_per_window: int = MAX_VALUES_PER_WINDOW) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and each named percentile by linear interpolation
     between closest ranks, at 0-based position p x (n - 1) in the ascending sorted values.
 
-    With p = 0.5 this is the median (mean of the two middle values for an even count).
+    With p = 0.5 this is the median (mean of the two middle values for an even count). When some group has
+    more than ``max_values_per_window`` distinct values, cumulative counts come from a global sort instead of
+    a per-group window, so no group is ranked inside one task.
     """
     vals = df.where(F.col(value).isNotNull())
     hist = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    hist = hist.withColumns({"_cum": F.sum("_c").over(upto), "_n": F.sum("_c").over(whole)})
+    widest = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= max_values_per_window:
+        upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*keys)
+        hist = hist.withColumns({"_cum": F.sum("_c").over(upto), "_n": F.sum("_c").over(whole)})
+    else:
+        hist = _cumulative_by_sort(hist, keys, value)
     aggs = [F.max("_n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)
@@ -44,6 +55,25 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     return out.select(*keys, "n", *cols)
 
 
+def _cumulative_by_sort(hist: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Adds ``_cum`` (count of the group's values up to and including this one) and ``_n`` (group size) to a
+    (keys, value, _c) histogram using a distributed sort: running sums inside each sorted range partition,
+    plus broadcast per-partition offsets (one row per partition)."""
+    ranked = checkpoint(hist.orderBy(*keys, value).withColumn("_pid", F.spark_partition_id()))
+    in_part = Window.partitionBy("_pid").orderBy(*keys, value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("_local", F.sum("_c").over(in_part))
+    totals = ranked.groupBy("_pid").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    ranked = ranked.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + F.col("_local"))
+    groups = ranked.groupBy(*keys).agg(F.min(F.col("_g") - F.col("_c")).alias("_start"),
+                                       F.sum("_c").alias("_n"))
+    groups = groups.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_start", "_n")
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    j = ranked.join(groups, cond, "inner")
+    return j.select(*keys, value, "_c", (F.col("_g") - F.col("_start")).alias("_cum"), "_n")
+
+
 def ntile_of_position(position: Column, total: Column, buckets: int) -> Column:
     """The ``ntile(buckets)`` bucket (1-based) of a 0-based position among ``total`` rows: equal-size buckets,
     the larger ones first."""

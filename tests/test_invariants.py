@@ -60,3 +60,13 @@ def test_plans_have_no_cartesian_products_or_python(spark, small_dir):
         plan = getattr(q, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         for node in FORBIDDEN:
             assert node not in plan, (name, node)
+
+
+def test_exact_percentiles_agree_on_both_paths(spark, sf_dir):
+    from ordermill.functions.quantiles import exact_percentiles
+    items = q.process_raw_order_items(spark, sf_dir).where(~F.isnan("price_per_unit"))
+    probs = {"p10": 0.1, "p50": 0.5, "p95": 0.95}
+    by_window = exact_percentiles(items, ["category"], "price_per_unit", probs)
+    by_sort = exact_percentiles(items, ["category"], "price_per_unit", probs, max_values_per_window=0)
+    assert same_rows(rows_of_spark(by_sort), rows_of_spark(by_window))
+    assert by_window.count() > 5
