@@ -1,9 +1,9 @@
 """Customer behaviour: order gaps, running spend, cohorts, RFM scores and second-order conversion.
 
-Some customers place a large share of all orders, so no report windows over a customer's raw orders. Orders are
-first reduced to one row per customer and day (a group bounded by one day's orders); windows then run over
-those day rows, whose number per customer is bounded by the calendar. Top-2 selection uses ``row_number() <= 2``,
-which Spark plans as a group limit before the shuffle.
+Some customers place a large share of all orders, so no report windows over a customer's raw orders. Sequences
+come from positions in one distributed sort (the previous order is the row one position earlier); running
+totals first reduce orders to one row per customer and day, so their windows are bounded by the calendar.
+Top-2 selection uses ``row_number() <= 2``, which Spark plans as a group limit before the shuffle.
 """
 
 from __future__ import annotations
@@ -24,28 +24,23 @@ def _dated(orders: DataFrame) -> DataFrame:
 def customer_order_gaps(orders: DataFrame) -> DataFrame:
     """For each order: its sequence number within the customer, the previous order and the days since it.
 
-    Two levels: inside one (customer, day) orders are numbered by order_id; across days a window over the
-    customer's day rows carries the count of earlier orders and the last order of the previous day.
+    Orders get their position in one distributed sort by (customer, date, order id); the previous order is the
+    row at position - 1 when it belongs to the same customer, found with an equi-join on that unique position.
+    No customer's orders are gathered into one window, however many there are.
     """
     o = _dated(orders).select("customer_id", "order_id", "order_date", "_day")
-    in_day = Window.partitionBy("customer_id", "_day").orderBy("order_id")
-    o = o.withColumns({"_rn": F.row_number().over(in_day), "_prev_same_day": F.lag("order_id").over(in_day)})
-    days = o.groupBy("customer_id", "_day").agg(F.count(F.lit(1)).alias("_n"), F.max("order_id").alias("_last"))
-    over_days = Window.partitionBy("customer_id").orderBy("_day")
-    days = days.select(
-        "customer_id", "_day",
-        F.coalesce(F.sum("_n").over(over_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_before"),
-        F.lag("_last").over(over_days).alias("_prev_last"),
-        F.lag("_day").over(over_days).alias("_prev_day"))
-    j = o.join(days, ["customer_id", "_day"], "inner")
-    first_of_day = F.col("_rn") == 1
+    pos = global_position(o, [F.col("customer_id").asc(), F.col("_day").asc(), F.col("order_id").asc_nulls_first()],
+                          "_pos")
+    starts = pos.groupBy("customer_id").agg(F.min("_pos").alias("_start"))
+    prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col("customer_id").alias("_prev_customer"),
+                      F.col("order_id").alias("_prev_order"), F.col("_day").alias("_prev_day"))
+    j = pos.join(starts, "customer_id", "inner").join(prev, "_pos", "left")
+    same = F.col("_prev_customer").eqNullSafe(F.col("customer_id"))
     return j.select(
         "customer_id", "order_id", "order_date",
-        (F.col("_before") + F.col("_rn")).cast("int").alias("order_seq"),
-        F.when(first_of_day, F.col("_prev_last")).otherwise(F.col("_prev_same_day")).alias("previous_order_id"),
-        F.when(first_of_day, F.datediff("_day", "_prev_day")).otherwise(F.lit(0)).cast("int")
-        .alias("days_since_previous"))
+        (F.col("_pos") - F.col("_start") + 1).cast("int").alias("order_seq"),
+        F.when(same, F.col("_prev_order")).alias("previous_order_id"),
+        F.when(same, F.datediff("_day", "_prev_day")).cast("int").alias("days_since_previous"))
 
 
 def running_customer_spend(orders: DataFrame) -> DataFrame:
