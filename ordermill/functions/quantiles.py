@@ -12,11 +12,10 @@ its partition offset plus its position inside the sorted partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.session import checkpoint
-
 
 # Distinct values per group up to which a group's histogram is ranked inside one window partition.
 MAX_VALUES_PER_WINDOW = 1_000_000
@@ -59,7 +58,8 @@ def _cumulative_by_sort(hist: DataFrame, keys: list[str], value: str) -> DataFra
     """Adds ``_cum`` (count of the group's values up to and including this one) and ``_n`` (group size) to a
     (keys, value, _c) histogram using a distributed sort: running sums inside each sorted range partition,
     plus broadcast per-partition offsets (one row per partition)."""
-    ranked = checkpoint(hist.orderBy(*keys, value).withColumn("_pid", F.spark_partition_id()))
+    ranked = hist.orderBy(*keys, value).withColumn("_pid", F.spark_partition_id()).persist(
+        StorageLevel.MEMORY_AND_DISK)
     in_part = Window.partitionBy("_pid").orderBy(*keys, value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranked.withColumn("_local", F.sum("_c").over(in_part))
     totals = ranked.groupBy("_pid").agg(F.sum("_c").alias("_t"))
@@ -94,8 +94,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "_pos") -> D
         "_pid": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id()})
     ranked = ranked.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    # Both the counts and the positions must see the same sorted partitions: pin them with a checkpoint.
-    ranked = checkpoint(ranked)
+    # Both the counts and the positions must see the same sorted partitions: pin them. A lost cached block is
+    # recomputed from the same range bounds (fixed once on the driver) into the same partition.
+    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_offset", F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
