@@ -22,17 +22,22 @@ MAX_VALUES_PER_WINDOW = 1_000_000
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      max_values_per_window: int = MAX_VALUES_PER_WINDOW) -> DataFrame:
+                      max_values_per_window: int = MAX_VALUES_PER_WINDOW,
+                      bounded_values: bool = False) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and each named percentile by linear interpolation
     between closest ranks, at 0-based position p x (n - 1) in the ascending sorted values.
 
     With p = 0.5 this is the median (mean of the two middle values for an even count). When some group has
     more than ``max_values_per_window`` distinct values, cumulative counts come from a global sort instead of
-    a per-group window, so no group is ranked inside one task.
+    a per-group window, so no group is ranked inside one task. ``bounded_values`` says the value domain is
+    known to be small (for example whole days between two dates), which skips the check.
     """
     vals = df.where(F.col(value).isNotNull())
     hist = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    widest = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if bounded_values:
+        widest = 0
+    else:
+        widest = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
     if widest <= max_values_per_window:
         upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = Window.partitionBy(*keys)
