@@ -70,3 +70,16 @@ def test_exact_percentiles_agree_on_both_paths(spark, sf_dir):
     by_sort = exact_percentiles(items, ["category"], "price_per_unit", probs, max_values_per_window=0)
     assert same_rows(rows_of_spark(by_sort), rows_of_spark(by_window))
     assert by_window.count() > 5
+
+
+def test_snapshot_merge_job_writes_a_new_location(spark, sf_dir, tmp_path):
+    import pytest
+    from ordermill.plans.merges import apply_snapshot
+    snaps = spark.read.parquet(f"{sf_dir}/customer_snapshots.parquet")
+    last = snaps.agg(F.max("snapshot_date")).first()[0]
+    stored = str(tmp_path / "history_v1")
+    history.scd2_history(snaps.where(F.col("snapshot_date") < last)).write.parquet(stored)
+    with pytest.raises(ValueError):
+        apply_snapshot(spark, stored, snaps.where(F.col("snapshot_date") == last), stored)
+    merged = apply_snapshot(spark, stored, snaps.where(F.col("snapshot_date") == last), str(tmp_path / "history_v2"))
+    assert same_rows(rows_of_spark(merged), rows_of_spark(history.scd2_history(snaps)))
