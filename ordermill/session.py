@@ -7,7 +7,6 @@ command line, tests and timing scripts use. :func:`work_dir` finds the shared fo
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,12 +59,28 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under :func:`work_dir` for one job run."""
-    base = work_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique folder name under :func:`work_dir` for one job run. Spark's writers create the folder."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df, label: str):
+    """``df`` written once as Parquet under :func:`work_dir` and read back.
+
+    Later steps then reread plain files instead of recomputing the plan, lost executors cost nothing, row ids made
+    before the write stay fixed, and Spark knows the table's true size when it chooses joins.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def respread(df):
+    """Deal the rows of ``df`` out evenly.
+
+    Adaptive execution splits a hot join key only if both sides are shuffled for the join itself. A side that is
+    already partitioned by the key (by an aggregate, say) prevents that; dealing it out first restores the split.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def checkpoint(df):
