@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.llm import exact_dedup as exact
-from ordermill.llm import mixing, sharding
+from ordermill.llm import decontamination, language, mixing, sharding, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,19 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document among eight shards, and its shard if there were nine."""
     return sharding.shard_slots(_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is covered by passages of the benchmark's items."""
+    docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return decontamination.scan(docs, benchmark, F.col("doc_id")).withColumnRenamed("doc", "doc_id")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, from a network trained on four fifths of the labelled ones."""
+    return language.predicted(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
