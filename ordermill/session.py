@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "ordermill", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
@@ -67,11 +69,18 @@ def stored(df, label: str):
     """``df`` written once as Parquet under :func:`work_dir` and read back.
 
     Later steps then reread plain files instead of recomputing the plan, lost executors cost nothing, row ids made
-    before the write stay fixed, and Spark knows the table's true size when it chooses joins.
+    before the write stay fixed, and Spark knows the table's true size when it chooses joins. The shuffle files of
+    the write are removed at once, so a job of many steps needs disk for its largest step only.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def respread(df):
