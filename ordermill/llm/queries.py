@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import exact_dedup as exact
-from ordermill.llm import decontamination, language, mixing, sharding, simhash
+from ordermill.llm import (decontamination, html_text, language, line_dedup, mixing, quality, sharding, simhash,
+                           substring_dedup)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,27 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    pages = html_text.page_texts(_table(spark, data_dir, "pages"), F.struct("page_id", "url"))
+    return pages.select("doc.page_id", "doc.url", "text")
+
+
+def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document (0 toxic, 1 low quality, 2 good), and whether it is kept."""
+    ratings = quality.label_grades(_table(spark, data_dir, "labels"))
+    graded = quality.graded(_table(spark, data_dir, "documents"), ratings, F.col("doc_id"))
+    return graded.withColumnRenamed("doc", "doc_id")
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line within two edits."""
+    return line_dedup.without_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 or more words that stood earlier."""
+    return (substring_dedup.without_repeats(_table(spark, data_dir, "documents"), F.col("doc_id"))
+            .select(F.col("doc").alias("doc_id"), "n_words", "n_removed", "kept_sha256"))
