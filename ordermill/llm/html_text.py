@@ -33,6 +33,7 @@ IMPLIED_ENDS = ({t: (frozenset(("p",)), CELLS | TABLE | frozenset(("button",)))
                    "td": (CELLS | {"caption"}, TABLE), "th": (CELLS | {"caption"}, TABLE)}
                 | {t: (CELLS | SECTIONS | {"tr", "caption"}, TABLE) for t in SECTIONS})
 HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -198,6 +199,8 @@ class PageText(HTMLParser):
             self.flows[-1].text(data, exact=bool(self.exact))
 
     def result(self) -> str:
+        if CUT_TAG.match(self.rawdata):
+            self.rawdata = ""  # a tag that the page's end cuts off is not text
         self.close()
         while self.open:
             self._close()

@@ -20,7 +20,7 @@ from ordermill.llm.batches import map_texts, unpacked
 BUCKETS = 1 << 20
 # Rated documents to learn from, at most.
 SAMPLE = 12_000
-EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.05, 1e-4
+STEPS, BATCH, RATE, DECAY = 2400, 64, 0.05, 1e-4
 # A document is kept if its grade is the best one with at least this chance.
 KEEP_FROM = 0.5
 PUNCTUATION = b".,;:!?\"'()[]{}<>*#$%&|/\\-_=+~^`@"
@@ -55,7 +55,7 @@ class OrdinalModel:
         """Adagrad on the log-likelihood of the grades, in small batches."""
         rng = np.random.default_rng(seed)
         seen, seen_steps = np.full(BUCKETS, 1e-8, "f4"), np.full(len(self.thresholds), 1e-8)
-        for _ in range(EPOCHS):
+        for _ in range(-(-STEPS * BATCH // len(rows))):
             order = rng.permutation(len(rows))
             for i in range(0, len(order), BATCH):
                 batch = order[i:i + BATCH]
