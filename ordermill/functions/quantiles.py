@@ -16,34 +16,17 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.session import stored
 
-# Distinct values per group up to which a group's histogram is ranked inside one window partition.
-MAX_VALUES_PER_WINDOW = 1_000_000
-
-
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      max_values_per_window: int = MAX_VALUES_PER_WINDOW,
-                      bounded_values: bool = False) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and each named percentile by linear interpolation
     between closest ranks, at 0-based position p x (n - 1) in the ascending sorted values.
 
-    With p = 0.5 this is the median (mean of the two middle values for an even count). When some group has
-    more than ``max_values_per_window`` distinct values, cumulative counts come from a global sort instead of
-    a per-group window, so no group is ranked inside one task. ``bounded_values`` says the value domain is
-    known to be small (for example whole days between two dates), which skips the check.
+    With p = 0.5 this is the median (mean of the two middle values for an even count), with p = 1 the maximum.
+    Cumulative counts come from one global sort of the histogram, so no group is ranked inside one task.
     """
     vals = df.where(F.col(value).isNotNull())
-    hist = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    if bounded_values:
-        widest = 0
-    else:
-        widest = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= max_values_per_window:
-        upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*keys)
-        hist = hist.withColumns({"_cum": F.sum("_c").over(upto), "_n": F.sum("_c").over(whole)})
-    else:
-        hist = _cumulative_by_sort(hist, keys, value)
+    hist = _cumulative_by_sort(vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")), keys, value)
     aggs = [F.max("_n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)
@@ -63,8 +46,7 @@ def _cumulative_by_sort(hist: DataFrame, keys: list[str], value: str) -> DataFra
     """Adds ``_cum`` (count of the group's values up to and including this one) and ``_n`` (group size) to a
     (keys, value, _c) histogram using a distributed sort: running sums inside each sorted range partition,
     plus broadcast per-partition offsets (one row per partition)."""
-    ranked = hist.orderBy(*keys, value).withColumn("_pid", F.spark_partition_id()).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    ranked = stored(hist.orderBy(*keys, value).withColumn("_pid", F.spark_partition_id()), "histogram")
     in_part = Window.partitionBy("_pid").orderBy(*keys, value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranked.withColumn("_local", F.sum("_c").over(in_part))
     totals = ranked.groupBy("_pid").agg(F.sum("_c").alias("_t"))
@@ -89,10 +71,6 @@ def ntile_of_position(position: Column, total: Column, buckets: int) -> Column:
         .otherwise(r + F.floor((position - big) / F.greatest(q, F.lit(1))) + 1).cast("int")
 
 
-# Upper bound on sort partitions whose offsets are broadcast.
-MAX_SORT_PARTITIONS = 1_000_000
-
-
 def global_position(df: DataFrame, order: list[Column], name: str = "_pos") -> DataFrame:
     """Adds the 0-based position of every row in the total order ``order`` (which must be a total order)."""
     ranked = df.orderBy(*order).withColumns({

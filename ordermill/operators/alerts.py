@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import day_diff, utc_date, utc_text
 from ordermill.functions.text import html_escape, money_text, or_blank
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
+from ordermill.session import respread
 
 # Who receives run notices: exact, case- and space-sensitive match on the raw employee file.
 RECIPIENT_TEAM = "Tech Team"
@@ -39,7 +40,7 @@ def payment_alerts(orders: DataFrame, payments: DataFrame, customers: DataFrame,
     Order columns are carried through the payment join rather than joining orders a second time.
     """
     late = _late_payments(orders, payments, grace_days)
-    cust = customers.select("customer_id", "full_name", "email")
+    cust = respread(customers.select("customer_id", "full_name", "email"))
     return late.join(cust, "customer_id", "inner").select(
         "order_id", "customer_id", "order_date", "payment_date", "days_to_pay", "full_name", "email",
         "total_amount", "currency")
@@ -89,23 +90,15 @@ def recipient_list(recipients: DataFrame) -> DataFrame:
     return recipients.agg(F.array_join(F.array_sort(F.collect_list("email")), ", ").alias("recipients"))
 
 
-# Upper bound on the staff list that is broadcast to every notice; a larger list is a configuration error.
-MAX_RECIPIENTS = 10_000
-
-
 def run_notices(run_log: DataFrame, recipients: DataFrame) -> DataFrame:
     """One notice per finished attempt ('failed' or 'success') and distinct recipient.
 
     Rows logged twice count once. The body has the finish time in UTC, stage and table, and the error (failure)
-    or output path (success), HTML-escaped with line breaks kept. The staff list is a handful of addresses,
-    checked against ``MAX_RECIPIENTS``; it is sorted and attached to every notice as a literal array, so the
-    run log is never joined against it or collected.
+    or output path (success), HTML-escaped with line breaks kept. Every attempt goes to everyone: the address list is
+    one value, computed once by a scalar subquery.
     """
     log = run_log.dropDuplicates(["run_id"]).where(F.col("status").isin("failed", "success"))
-    to = recipients.where(F.col("email").isNotNull()).select("email").distinct().limit(MAX_RECIPIENTS + 1)
-    emails = sorted(r["email"] for r in to.collect())
-    if len(emails) > MAX_RECIPIENTS:
-        raise ValueError(f"more than {MAX_RECIPIENTS} notification recipients")
+    to = recipients.where(F.col("email").isNotNull()).agg(F.array_sort(F.collect_set("email")))
     failed = F.col("status") == "failed"
     subject = F.format_string(
         "[%s] %s / %s", F.when(failed, F.lit("ETL failed")).otherwise(F.lit("ETL succeeded")),
@@ -118,8 +111,7 @@ def run_notices(run_log: DataFrame, recipients: DataFrame) -> DataFrame:
         F.lit("<p>Stage: "), html_escape(or_blank("stage")), F.lit("</p>"),
         F.lit("<p>Table: "), html_escape(or_blank("table_name")), F.lit("</p>"),
         detail, F.lit("</body></html>"))
-    addressed = log.select("*", F.explode(F.array(*[F.lit(e) for e in emails]).cast("array<string>"))
-                           .alias("recipient"))
+    addressed = log.select("*", F.explode(to.scalar()).alias("recipient"))
     return addressed.select("run_id", "recipient", subject.alias("subject"), body.alias("body"))
 
 

@@ -2,7 +2,7 @@
 
 Baskets are the distinct product ids of each order. Frequent sets are mined with Spark ML's parallel FP-growth,
 which splits conditional pattern bases across partitions by item instead of enumerating the pairs inside every
-basket; pairs are the size-two frequent sets at an absolute minimum support.
+basket; pairs are counted directly.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
+from ordermill.session import respread, stored
 
 
 def baskets(items: DataFrame) -> DataFrame:
@@ -36,22 +37,23 @@ def frequent_product_sets(items: DataFrame, min_share: float = 0.01) -> DataFram
 
 
 def product_co_purchase_pairs(items: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Product pairs bought together in at least ``min_orders`` baskets, with confidence and lift."""
-    b = baskets(items).persist()
-    n = b.count()
-    if n == 0:
-        return items.sparkSession.createDataFrame(
-            [], "product_a string, product_b string, pair_orders bigint, orders_a bigint, orders_b bigint, "
-                "confidence_ab double, confidence_ba double, lift double")
-    # FP-growth keeps sets with freq >= ceil(min_support * n); this threshold gives exactly min_orders.
-    sets = _mine(b, (min_orders - 0.5) / n)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_p"), F.col("freq").alias("_f"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").cast("long").alias("pair_orders"))
-    a = singles.select(F.col("_p").alias("product_a"), F.col("_f").cast("long").alias("orders_a"))
-    c = singles.select(F.col("_p").alias("product_b"), F.col("_f").cast("long").alias("orders_b"))
-    out = pairs.join(a, "product_a").join(c, "product_b")
+    """Product pairs bought together in at least ``min_orders`` baskets, with confidence and lift.
+
+    Products in fewer baskets cannot be in such a pair and go first. Pairs are formed inside each basket and counted
+    with map-side combining; larger sets are never formed.
+    """
+    lines = stored(items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+                   .select("order_id", "product_id").distinct(), "basket_lines")
+    n = lines.select("order_id").distinct().count()
+    singles = stored(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders),
+                     "basket_products")
+    kept = baskets(lines.join(respread(singles), "product_id", "left_semi"))
+    firsts = kept.select(F.array_sort("items").alias("items")).select("items", F.posexplode("items").alias("i", "product_a"))
+    pairs = (firsts.select("product_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
+             .where(F.col("pair_orders") >= min_orders))
+    out = (pairs.join(singles.toDF("product_a", "orders_a"), "product_a")
+           .join(singles.toDF("product_b", "orders_b"), "product_b"))
     return out.select(
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b",
         (F.col("pair_orders") / F.col("orders_a")).alias("confidence_ab"),

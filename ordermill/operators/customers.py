@@ -16,12 +16,13 @@ def top_customers_by_region(facts: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` highest-revenue customers per region by summed item net revenue, ties kept.
 
     ``rank`` is 1 plus the number of customers of the region with strictly greater revenue; NaN ranks above
-    every number and NULL below. A NULL region is its own group. ``rank() <= n`` with a literal ``n`` is planned
+    every number and NULL below. Revenues are compared as decimal sums, so the order of rows cannot break a tie. A NULL region is its own group. ``rank() <= n`` with a literal ``n`` is planned
     as a group limit on both sides of the shuffle, so a region with many customers ships only its top rows.
     """
+    exact = F.sum(F.expr("try_cast(net_revenue AS decimal(28, 6))"))
     revenue = facts.groupBy("customer_id", "customer_name", "region").agg(
-        F.sum("net_revenue").alias("total_revenue"))
-    w = Window.partitionBy("region").orderBy(F.col("total_revenue").desc_nulls_last())
+        F.sum("net_revenue").alias("total_revenue"), exact.alias("_exact"))
+    w = Window.partitionBy("region").orderBy(F.isnan("total_revenue").desc(), F.col("_exact").desc_nulls_last())
     return (revenue.withColumn("rank", F.rank().over(w))
             .where(F.col("rank") <= n)
             .select("customer_id", "customer_name", "region", "total_revenue", F.col("rank").cast("int")))

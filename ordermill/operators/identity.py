@@ -1,9 +1,7 @@
 """Identity clusters: customer ids linked, transitively, by a shared e-mail or phone.
 
-Customers and their normalized contacts form a bipartite graph; clusters are its connected components, found by
-iterative minimum-label propagation with DataFrame aggregates (customer -> contact -> customer). Every round is
-two grouped ``min`` aggregates, combined map-side, so a contact shared by a large share of customers never
-gathers its customers into one task. Lineage is cut with a reliable checkpoint every few rounds.
+Customers and their normalized contacts form a bipartite graph; clusters are its connected components. A contact
+shared by a large share of customers never gathers its customers into one task.
 """
 
 from __future__ import annotations
@@ -11,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.components import connected_components
 from ordermill.operators.reports import normalized_email
-from ordermill.session import checkpoint
+from ordermill.session import stored
 
 # Phones shorter than this many digits are too generic to link customers.
 MIN_PHONE_DIGITS = 8
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 100
 
 
 def contact_links(customers: DataFrame) -> DataFrame:
@@ -34,24 +31,11 @@ def contact_links(customers: DataFrame) -> DataFrame:
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """One row per customer: ``cluster_id`` (least customer id of its component) and ``cluster_size``."""
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    edges = checkpoint(contact_links(customers))
-    labels = checkpoint(ids.withColumn("label", F.col("customer_id")))
-    cached = None
-    for round_no in range(1, MAX_ROUNDS + 1):
-        contact_label = (edges.join(labels, "customer_id").groupBy("contact").agg(F.min("label").alias("label")))
-        offered = (edges.join(contact_label, "contact").groupBy("customer_id").agg(F.min("label").alias("_offer")))
-        new = (labels.join(offered, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                       (F.coalesce("_offer", "label") < F.col("label")).alias("_moved")))
-        new = checkpoint(new) if round_no % CHECKPOINT_EVERY == 0 else new.persist()
-        moved = new.where("_moved").limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = new if new.storageLevel.useMemory or new.storageLevel.useDisk else None
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {MAX_ROUNDS} rounds")
+    # Customers sort before contacts, so the least node of a component is its least customer id.
+    links = contact_links(customers).select(F.concat(F.lit("c:"), "customer_id"), "contact")
+    members = connected_components(links).where(F.col("node").startswith("c:")).select(
+        F.expr("substring(node, 3)").alias("customer_id"), F.expr("substring(component, 3)").alias("_least"))
+    labels = stored(ids.join(members, "customer_id", "left")
+                    .select("customer_id", F.coalesce("_least", "customer_id").alias("label")), "identity")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import as_date, date_to_utc_timestamp, lit_date, utc_date
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
+from ordermill.session import respread
 
 GROUP_KEYS = ["order_date", "region", "channel"]
 DAILY_SALES_COLUMNS = [*GROUP_KEYS, "total_sales", "order_count", "unique_customers", "most_used_payment_method"]
@@ -41,7 +42,7 @@ def customer_orders_summary(orders: DataFrame, as_of, active_days: int = 90) ->
 
 def order_level(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per processed order whose customer is a processed customer, with the customer's attributes."""
-    cust = customers.select("customer_id", F.col("full_name").alias("customer_name"), "region")
+    cust = respread(customers.select("customer_id", F.col("full_name").alias("customer_name"), "region"))
     return (orders.select("order_id", "customer_id", "order_date", "channel")
             .join(cust, "customer_id", "inner"))
 
@@ -84,7 +85,7 @@ def order_facts_with_payments(facts: DataFrame, payments: DataFrame) -> DataFram
 def sales_rows(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """Every (order, its customer, one of its payments) combination, with the daily group keys."""
     per_order = (orders.select("order_id", "customer_id", "order_date", "channel", "total_amount")
-                 .join(customers.select("customer_id", "region"), "customer_id", "inner"))
+                 .join(respread(customers.select("customer_id", "region")), "customer_id", "inner"))
     return (per_order.join(payments.select("order_id", "payment_method"), "order_id", "inner")
             .withColumn("order_date", utc_date("order_date")))
 

@@ -214,8 +214,7 @@ def payment_retry_outcomes(raw_payments: DataFrame) -> DataFrame:
               .withColumn("_days", F.datediff("_next_done", "payment_date")))
     counts = failed.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("failed_attempts"), F.count("_next_done").alias("recovered"))
-    med = exact_percentiles(failed, ["payment_method"], "_days", {"median_days_to_recover": 0.5},
-                            bounded_values=True).select(
+    med = exact_percentiles(failed, ["payment_method"], "_days", {"median_days_to_recover": 0.5}).select(
         "payment_method", "median_days_to_recover")
     out = counts.join(med, counts["payment_method"].eqNullSafe(med["payment_method"]), "left")
     return out.select(counts["payment_method"], "failed_attempts", "recovered",
@@ -235,17 +234,14 @@ def days_to_pay(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def days_to_pay_percentiles(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Exact median, 90th percentile and maximum of days to pay per payment method."""
     d = days_to_pay(orders, payments)
-    # Whole days between two dates: a value domain bounded by the calendar.
-    pct = exact_percentiles(d, ["payment_method"], "days_to_pay", {"p50": 0.5, "p90": 0.9}, bounded_values=True)
-    mx = d.groupBy("payment_method").agg(F.max("days_to_pay").alias("max_days"))
-    out = pct.join(mx, pct["payment_method"].eqNullSafe(mx["payment_method"]), "inner")
-    return out.select(pct["payment_method"], F.col("n").cast("long").alias("payments"), "p50", "p90",
+    pct = exact_percentiles(d, ["payment_method"], "days_to_pay", {"p50": 0.5, "p90": 0.9, "max_days": 1.0})
+    return pct.select("payment_method", F.col("n").cast("long").alias("payments"), "p50", "p90",
                       F.col("max_days").cast("int"))
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Processed customers whose id matches no processed order's customer_id."""
-    ordered = orders.select("customer_id").where(F.col("customer_id").isNotNull())
+    ordered = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (customers.where(F.col("customer_id").isNotNull()).join(ordered, "customer_id", "left_anti")
             .select("customer_id", "full_name", "email", "signup_date", "region"))
 

@@ -78,9 +78,8 @@ def run_duration_percentiles(run_log: DataFrame) -> DataFrame:
     """Exact median, 95th percentile and maximum duration (seconds) of successful runs per task."""
     ok = unique_runs(run_log).where((F.col("status") == "success") & F.col("finished_at").isNotNull())
     d = ok.withColumn("duration_s", (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6))
-    pct = exact_percentiles(d, ["stage", "table_name"], "duration_s", {"p50": 0.5, "p95": 0.95})
-    mx = d.groupBy("stage", "table_name").agg(F.max("duration_s").alias("max_s"))
-    return pct.join(mx, ["stage", "table_name"], "inner").select(
+    pct = exact_percentiles(d, ["stage", "table_name"], "duration_s", {"p50": 0.5, "p95": 0.95, "max_s": 1.0})
+    return pct.select(
         "stage", "table_name", F.col("n").cast("long").alias("runs"), "p50", "p95", "max_s")
 
 

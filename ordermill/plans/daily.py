@@ -20,7 +20,7 @@ from ordermill.operators import alerts, cleaning, marts
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
 from ordermill.operators.runlog import DAILY_TASKS, tasks_to_rerun
 from ordermill.plans.incremental import write_partitioned
-from ordermill.sources.raw import read_raw, read_table
+from ordermill.sources.raw import read_raw, read_table, read_written
 from ordermill.sources.sinks import write_table
 from ordermill.tables import ALL_SPECS, EMPLOYEES
 
@@ -50,11 +50,8 @@ class DailyRun:
     def log_path(self) -> str:
         return f"{self.root.rstrip('/')}/run_log"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+    def _log(self) -> DataFrame:
+        return read_written(self.spark, self.log_path, RUN_LOG_SCHEMA)
 
     def _processed(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path("processed", name))
@@ -90,16 +87,14 @@ class DailyRun:
                _dt.datetime.now(_dt.timezone.utc), rows, error, output)
         self.spark.createDataFrame([row], RUN_LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
-    def _attempt_of(self, log: DataFrame | None, stage: str, table_name: str) -> int:
-        if log is None:
-            return 1
+    def _attempt_of(self, log: DataFrame, stage: str, table_name: str) -> int:
         n = (log.where((F.col("run_date") == F.lit(self.run_date)) & (F.col("stage") == stage)
                        & (F.col("table_name") == table_name)).agg(F.max("attempt")).first()[0])
         return (n or 0) + 1
 
     def pending_tasks(self) -> list[tuple[int, str, str]]:
         log = self._log()
-        if log is None:
+        if log.isEmpty():
             return list(DAILY_TASKS)
         todo = {(r["stage"], r["table_name"]) for r in tasks_to_rerun(self.spark, log, self.run_date).collect()}
         return [t for t in DAILY_TASKS if (t[1], t[2]) in todo]

@@ -19,7 +19,7 @@ from ordermill.plans.daily import DailyRun
 from ordermill.sources import sinks
 from ordermill.streaming import landing as streams
 from ordermill.plans import incremental
-from ordermill.session import new_run_dir
+from ordermill.session import new_run_dir, stored
 from ordermill.sources.raw import read_raw, read_table
 from ordermill.tables import ALL_SPECS, CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
 
@@ -277,8 +277,7 @@ def refresh_daily_sales_partitions(spark: SparkSession, data_dir: str) -> DataFr
     dates = landing.dates_to_rebuild(s["orders_before"], s["orders_after"], s["payments_before"],
                                      s["payments_after"], s["new_orders"], s["new_payments"])
     incremental.refresh_daily_sales(spark, path, dates, s["orders_after"], cust, s["payments_after"])
-    stored = spark.read.parquet(path)
-    return stored.select(*marts.DAILY_SALES_COLUMNS)
+    return spark.read.parquet(path).select(*marts.DAILY_SALES_COLUMNS)
 
 
 # --- business reports -------------------------------------------------------------------------------------------
@@ -517,12 +516,12 @@ def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed payments into reminder alerts against the fully merged orders; returns the alerts of the
-    latest payment records (one per payment id)."""
+    """Stream landed payments into reminder alerts against the fully merged orders; returns the stored outbox."""
     out, ck = _stream_dirs(spark, "stream_alerts")
-    orders = upsert_landing_orders(spark, data_dir)
-    cust = processed(spark, data_dir, CUSTOMERS)
+    # Every batch reads these tables, so they are cleaned and merged once.
+    orders = stored(upsert_landing_orders(spark, data_dir), "merged_orders")
+    cust = stored(processed(spark, data_dir, CUSTOMERS), "customers")
     sent = read_table(spark, data_dir, "sent_reminders")
     streams.alerts_stream(spark, streams.landing_stream(spark, _landing_source(data_dir)), orders, cust, sent,
                           out, ck).awaitTermination()
-    return streams.late_payment_alerts(streams.winners(spark, out, "payments"), orders, cust, sent)
+    return streams.outbox(spark, out)

@@ -7,6 +7,7 @@ names differ is still accepted, and a field that does not parse is NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,13 @@ def read_raw_csv(spark: SparkSession, path: str, table: TableSpec | str) -> Data
 def read_csv_as_strings(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV file with every column as a string and names from the header."""
     return spark.read.option("header", True).csv(path)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table that a job may not have written yet: empty if the path does not exist. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -62,14 +62,45 @@ def test_plans_have_no_cartesian_products_or_python(spark, small_dir):
             assert node not in plan, (name, node)
 
 
-def test_exact_percentiles_agree_on_both_paths(spark, sf_dir):
+def test_exact_percentiles_equal_interpolated_ranks(spark, sf_dir):
+    import numpy as np
     from ordermill.functions.quantiles import exact_percentiles
-    items = q.process_raw_order_items(spark, sf_dir).where(~F.isnan("price_per_unit"))
-    probs = {"p10": 0.1, "p50": 0.5, "p95": 0.95}
-    by_window = exact_percentiles(items, ["category"], "price_per_unit", probs)
-    by_sort = exact_percentiles(items, ["category"], "price_per_unit", probs, max_values_per_window=0)
-    assert same_rows(rows_of_spark(by_sort), rows_of_spark(by_window))
-    assert by_window.count() > 5
+    items = q.process_raw_order_items(spark, sf_dir).where(~F.isnan("price_per_unit") & F.col("price_per_unit").isNotNull())
+    got = exact_percentiles(items, ["category"], "price_per_unit", {"p10": 0.1, "p50": 0.5, "top": 1.0}).collect()
+    prices = items.groupBy("category").agg(F.collect_list("price_per_unit").alias("v")).collect()
+    assert len(got) == len(prices) > 5
+    by_category = {r.category: r.v for r in prices}
+    for r in got:
+        v = by_category[r.category]
+        assert r.n == len(v) and np.allclose([r.p10, r.p50, r.top], np.quantile(v, [0.1, 0.5, 1.0]))
+
+
+def test_hot_customers_are_split(spark, sf_dir):
+    """With small limits, adaptive execution splits the hot accounts' orders over several tasks."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.05",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        for name in ("build_order_facts", "payment_alerts"):
+            df = getattr(q, name)(spark, sf_dir)
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), name
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_customers_with_the_same_lines_share_a_rank(spark):
+    from ordermill.operators.customers import top_customers_by_region
+    prices = [0.1, 0.2, 0.3, 1e9, 0.7]
+    rows = [(c, c, "North", p) for c, order in (("a", prices), ("b", prices[::-1])) for p in order]
+    rows += [("n", "n", "North", float("nan")), ("z", "z", "North", 1.0)]
+    facts = spark.createDataFrame(rows, "customer_id string, customer_name string, region string, net_revenue double").coalesce(1)
+    assert {r.customer_id: r["rank"] for r in top_customers_by_region(facts).collect()} == {"n": 1, "a": 2, "b": 2}
 
 
 def test_snapshot_merge_job_writes_a_new_location(spark, sf_dir, tmp_path):
