@@ -22,7 +22,9 @@ def top_customers_by_region(facts: DataFrame, n: int = 3) -> DataFrame:
     exact = F.sum(F.expr("try_cast(net_revenue AS decimal(28, 6))"))
     revenue = facts.groupBy("customer_id", "customer_name", "region").agg(
         F.sum("net_revenue").alias("total_revenue"), exact.alias("_exact"))
-    w = Window.partitionBy("region").orderBy(F.isnan("total_revenue").desc(), F.col("_exact").desc_nulls_last())
+    # NaN revenues tie with each other, whatever their other lines add up to.
+    nan = F.coalesce(F.isnan("total_revenue"), F.lit(False))
+    w = Window.partitionBy("region").orderBy(nan.desc(), F.when(~nan, F.col("_exact")).desc_nulls_last())
     return (revenue.withColumn("rank", F.rank().over(w))
             .where(F.col("rank") <= n)
             .select("customer_id", "customer_name", "region", "total_revenue", F.col("rank").cast("int")))

@@ -98,9 +98,9 @@ def test_customers_with_the_same_lines_share_a_rank(spark):
     from ordermill.operators.customers import top_customers_by_region
     prices = [0.1, 0.2, 0.3, 1e9, 0.7]
     rows = [(c, c, "North", p) for c, order in (("a", prices), ("b", prices[::-1])) for p in order]
-    rows += [("n", "n", "North", float("nan")), ("z", "z", "North", 1.0)]
+    rows += [("n", "n", "North", float("nan")), ("m", "m", "North", float("nan")), ("m", "m", "North", 5.0), ("z", "z", "North", 1.0)]
     facts = spark.createDataFrame(rows, "customer_id string, customer_name string, region string, net_revenue double").coalesce(1)
-    assert {r.customer_id: r["rank"] for r in top_customers_by_region(facts).collect()} == {"n": 1, "a": 2, "b": 2}
+    assert {r.customer_id: r["rank"] for r in top_customers_by_region(facts).collect()} == {"n": 1, "m": 1, "a": 3, "b": 3}
 
 
 def test_snapshot_merge_job_writes_a_new_location(spark, sf_dir, tmp_path):
