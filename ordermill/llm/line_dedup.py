@@ -3,7 +3,8 @@
 Equal lines meet by their hash. For the others, a line of length l is cut into three segments; two edits cannot touch
 all three, so a line within two edits holds one segment unchanged, shifted by no more than the edits allow. Segments are
 indexed by length, number and content, and each line probes the index with the few substrings that can match a segment
-of a line as long as itself or up to two characters shorter. Lines that meet are verified with a banded edit distance.
+of a line as long as itself or up to two characters shorter. Lines that meet are compared by a small signature in the
+join, and what passes is verified with a banded edit distance.
 Everything is joins and aggregates of Spark's own expressions.
 """
 
@@ -53,15 +54,32 @@ def probe_keys(edits: int = EDITS) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
+def pair_bits() -> Column:
+    """64 bits of ``line``: one for each hash of two neighbouring characters, set if an odd number of pairs has it."""
+    return F.expr("""aggregate(split(line, ''), named_struct('last', '', 'bits', 0L), (s, c) -> named_struct(
+        'last', c, 'bits', s.bits ^ shiftleft(1L, pmod(hash(s.last, c), 64))), s -> s.bits)""")
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(a, b) ids of different lines within ``edits`` edits; ``lines`` has ``id, line``, each line once."""
+    """(a, b) ids of different lines within ``edits`` edits; ``lines`` has ``id, line``, each line once.
+
+    Most lines share no key with any other and leave first. Lines that meet in the index are compared by their
+    :func:`pair_bits` inside the join: one edit changes at most four pairs, so no true match is lost.
+    """
     sized = lines.select("id", "line", F.length("line").alias("length")).where(F.col("length") >= MIN_CHARS)
-    index = stored(sized.select(F.explode(segment_keys(edits)).alias("key"), F.col("id").alias("b"), F.col("length").alias("b_length")), "segments")
-    probes = stored(sized.select(F.explode(probe_keys(edits)).alias("key"), F.col("id").alias("a"), F.col("length").alias("a_length")), "probes")
+    keys = sized.select("id", F.explode(probe_keys(edits)).alias("key"))
+    shared = stored(keys.groupBy("key").count().where("count > 1").select("key"), "shared_keys")
+    meeting = stored(keys.join(shared, "key", "left_semi").select("id").distinct(), "meeting_lines")
+    near = stored(sized.join(meeting, "id", "left_semi").withColumn("bits", pair_bits()), "near_lines")
+    index = near.select(F.explode(segment_keys(edits)).alias("key"), F.col("id").alias("b"),
+                        F.col("length").alias("b_length"), F.col("bits").alias("b_bits"))
+    probes = near.select(F.explode(probe_keys(edits)).alias("key"), F.col("id").alias("a"),
+                         F.col("length").alias("a_length"), F.col("bits").alias("a_bits"))
     met = (probes.join(index, "key").where((F.col("a_length") > F.col("b_length")) | (F.col("a") > F.col("b")))
+           .where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits)
            .where("a != b").select("a", "b").distinct())
     met = stored(met, "met")
-    texts = lines.select("id", "line")
+    texts = near.select("id", "line")
     return (met.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
             .where(F.levenshtein("a_line", "b_line", edits) >= 0).select("a", "b"))
 
