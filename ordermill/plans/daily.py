@@ -20,9 +20,9 @@ from ordermill.operators import alerts, cleaning, marts
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
 from ordermill.operators.runlog import DAILY_TASKS, tasks_to_rerun
 from ordermill.plans.incremental import write_partitioned
-from ordermill.sources.raw import read_raw, read_table, read_written
+from ordermill.sources.raw import read_csv_as_strings, read_raw, read_raw_csv, read_table, read_written
 from ordermill.sources.sinks import write_table
-from ordermill.tables import ALL_SPECS, EMPLOYEES
+from ordermill.tables import ALL_SPECS, EMPLOYEES, TableSpec
 
 RUN_LOG_SCHEMA = ("run_id long, run_date date, stage string, table_name string, attempt int, status string, "
                   "started_at timestamp, finished_at timestamp, rows_written long, error_message string, "
@@ -34,7 +34,10 @@ OUTPUT_NAMES = {"delayed_payments": "reminder_outbox"}
 
 @dataclass
 class DailyRun:
-    """One day's run over ``raw_dir`` (raw tables as Parquet) into the zone folders under ``root``."""
+    """One day's run over ``raw_dir`` into the zone folders under ``root``.
+
+    Raw tables are ``<raw_name>.parquet`` or, with ``raw_format="csv"``, headed ``<raw_name>.csv`` files or folders.
+    """
 
     spark: SparkSession
     raw_dir: str
@@ -42,6 +45,21 @@ class DailyRun:
     run_date: _dt.date
     as_of: _dt.date
     pay_url: str
+    raw_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.raw_format not in ("parquet", "csv"):
+            raise ValueError(f"unknown raw format {self.raw_format!r}")
+
+    def _raw(self, spec: TableSpec) -> DataFrame:
+        if self.raw_format == "csv":
+            return read_raw_csv(self.spark, f"{self.raw_dir.rstrip('/')}/{spec.raw_name}.csv", spec)
+        return read_raw(self.spark, self.raw_dir, spec)
+
+    def _sent_reminders(self) -> DataFrame:
+        if self.raw_format == "csv":
+            return read_csv_as_strings(self.spark, f"{self.raw_dir.rstrip('/')}/sent_reminders.csv")
+        return read_table(self.spark, self.raw_dir, "sent_reminders")
 
     def _path(self, zone: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{zone}/{name}"
@@ -61,7 +79,7 @@ class DailyRun:
         for spec in ALL_SPECS:
             if spec.name == table_name:
                 return (self._path("processed", spec.name),
-                        cleaning.clean(read_raw(self.spark, self.raw_dir, spec), spec), "table")
+                        cleaning.clean(self._raw(spec), spec), "table")
         if table_name == "customer_orders_summary":
             return (self._path("curated", table_name),
                     marts.customer_orders_summary(self._processed("orders"), self.as_of), "table")
@@ -77,8 +95,7 @@ class DailyRun:
             late = alerts.payment_alerts(self._processed("orders"), self._processed("payments"),
                                          self._processed("customers"))
             return (self._path("alerts", "reminder_outbox"),
-                    alerts.reminder_outbox(late, self.pay_url, read_table(self.spark, self.raw_dir,
-                                                                          "sent_reminders")), "table")
+                    alerts.reminder_outbox(late, self.pay_url, self._sent_reminders()), "table")
         raise ValueError(f"unknown task {table_name!r}")
 
     def _record(self, stage: str, table_name: str, attempt: int, status: str, started, rows=None, error=None,
@@ -99,31 +116,48 @@ class DailyRun:
         todo = {(r["stage"], r["table_name"]) for r in tasks_to_rerun(self.spark, log, self.run_date).collect()}
         return [t for t in DAILY_TASKS if (t[1], t[2]) in todo]
 
+    def _attempt(self, stage: str, table_name: str) -> Exception | None:
+        """Write one task's output and log the outcome; returns the error of a failed attempt."""
+        attempt = self._attempt_of(self._log(), stage, table_name)
+        started = _dt.datetime.now(_dt.timezone.utc)
+        try:
+            path, df, kind = self._task(table_name)
+            if kind == "partitioned":
+                write_partitioned(df, path)
+            else:
+                write_table(df, path)
+            rows = self.spark.read.parquet(path).count()
+        except Exception as exc:
+            self._record(stage, table_name, attempt, "failed", started,
+                         error="".join(traceback.format_exception(exc)))
+            return exc
+        self._record(stage, table_name, attempt, "success", started, rows=rows, output=path)
+        return None
+
+    def run_task(self, table_name: str) -> DataFrame:
+        """Run one task now, whatever the log says: write its table, log the attempt and write the notices.
+
+        The tables it reads must have been written before. Returns the written table; a failure is raised once it is
+        logged.
+        """
+        stages = [stage for _, stage, name in DAILY_TASKS if name == table_name]
+        if not stages:
+            raise ValueError(f"unknown task {table_name!r}")
+        error = self._attempt(stages[0], table_name)
+        self.write_notices()
+        if error:
+            raise error
+        return self.spark.read.parquet(self._task(table_name)[0])
+
     def run(self) -> DataFrame:
         """Run the pending tasks stage by stage; returns (table_name, rows_written) of every task's output.
 
         The tasks of one stage are independent: a failure does not stop its siblings, but it stops every later
         stage, and the first error is raised once the stage is done.
         """
-        log = self._log()
         for stage_order in (1, 2, 3):
-            errors = []
-            for _, stage, table_name in [t for t in self.pending_tasks() if t[0] == stage_order]:
-                attempt = self._attempt_of(log, stage, table_name)
-                started = _dt.datetime.now(_dt.timezone.utc)
-                try:
-                    path, df, kind = self._task(table_name)
-                    if kind == "partitioned":
-                        write_partitioned(df, path)
-                    else:
-                        write_table(df, path)
-                    rows = self.spark.read.parquet(path).count()
-                except Exception as exc:
-                    self._record(stage, table_name, attempt, "failed", started,
-                                 error="".join(traceback.format_exception(exc)))
-                    errors.append(exc)
-                    continue
-                self._record(stage, table_name, attempt, "success", started, rows=rows, output=path)
+            pending = [t for t in self.pending_tasks() if t[0] == stage_order]
+            errors = [e for _, stage, table_name in pending if (e := self._attempt(stage, table_name))]
             if errors:
                 self.write_notices()
                 raise errors[0]
@@ -142,7 +176,7 @@ class DailyRun:
 
     def notices(self) -> DataFrame:
         """Run notices for this run date's finished attempts, to the staff recipients of the raw employee file."""
-        recipients = alerts.notification_recipients(read_raw(self.spark, self.raw_dir, EMPLOYEES))
+        recipients = alerts.notification_recipients(self._raw(EMPLOYEES))
         return alerts.run_notices(self._log().where(F.col("run_date") == F.lit(self.run_date)), recipients)
 
     def write_notices(self) -> None:

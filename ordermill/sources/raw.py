@@ -48,12 +48,13 @@ def read_raw(spark: SparkSession, root: str, table: TableSpec | str) -> DataFram
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: TableSpec | str) -> DataFrame:
-    """A headed CSV file or folder, typed by the declared schema, columns bound by position."""
+    """A headed CSV file or folder, typed by the declared schema, columns bound by position; quotes are doubled."""
     table = find_spec(table) if isinstance(table, str) else table
     return (spark.read.schema(table.schema)
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", True)
+            .option("escape", '"')
             .csv(path))
 
 

@@ -6,7 +6,11 @@ import datetime as dt
 import pytest
 
 from compare import rows_of_spark, same_rows
+from ordermill.operators import cleaning, marts
 from ordermill.plans.daily import DailyRun
+from ordermill.sources.raw import read_raw
+from ordermill.sources.sinks import write_csv
+from ordermill.tables import EMPLOYEES, ORDERS
 
 RUN_DATE = dt.date(2025, 12, 31)
 PAY_URL = "https://pay.example.com/orders"
@@ -47,3 +51,23 @@ def test_restart_after_failure_matches_clean_run(spark, small_dir, tmp_path):
     assert sorted((r["table_name"], r["attempt"], r["status"]) for r in log if r["table_name"] == "order_facts") == [
         ("order_facts", 1, "failed"), ("order_facts", 2, "success")]
     assert not flaky.pending_tasks()
+
+
+def test_single_tasks_from_csv(spark, small_dir, tmp_path):
+    raw, root = str(tmp_path / "raw"), str(tmp_path / "zones")
+    for spec in (EMPLOYEES, ORDERS):
+        write_csv(read_raw(spark, small_dir, spec), f"{raw}/{spec.raw_name}.csv")
+    run = DailyRun(spark, raw, root, RUN_DATE, RUN_DATE, PAY_URL, raw_format="csv")
+    orders = cleaning.clean(read_raw(spark, small_dir, ORDERS), ORDERS)
+    assert same_rows(rows_of_spark(run.run_task("orders")), rows_of_spark(orders))
+    summary = run.run_task("customer_orders_summary")
+    assert same_rows(rows_of_spark(summary), rows_of_spark(marts.customer_orders_summary(orders, RUN_DATE)))
+    with pytest.raises(Exception, match="raw_customers"):
+        run.run_task("customers")
+    log = spark.read.parquet(f"{root}/run_log").collect()
+    assert sorted((r["table_name"], r["attempt"], r["status"]) for r in log) == [
+        ("customer_orders_summary", 1, "success"), ("customers", 1, "failed"), ("orders", 1, "success")]
+    notices = spark.read.parquet(f"{root}/notices/run_date={RUN_DATE.isoformat()}")
+    assert notices.select("run_id").distinct().count() == 3
+    with pytest.raises(ValueError, match="unknown task"):
+        run.run_task("nothing")
