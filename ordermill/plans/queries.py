@@ -1,7 +1,8 @@
 """Named reports over a folder of raw tables.
 
 Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the raw tables as ``<name>.parquet``, and
-returns a lazy DataFrame. They compose the operators with the daily run's parameters; callers that need other
+returns a DataFrame. Merges and quarantines first write their table under the work folder and return it read back; the
+others are lazy. They compose the operators with the daily run's parameters; callers that need other
 parameters call the operators directly.
 """
 
@@ -18,7 +19,7 @@ from ordermill.operators import (alerts, baskets, behaviour, cleaning, customers
 from ordermill.plans.daily import DailyRun
 from ordermill.sources import sinks
 from ordermill.streaming import landing as streams
-from ordermill.plans import incremental
+from ordermill.plans import incremental, merges
 from ordermill.session import new_run_dir, stored
 from ordermill.sources.raw import read_raw, read_table
 from ordermill.tables import ALL_SPECS, CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
@@ -172,7 +173,8 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_invalid_rows(_raws(spark, data_dir))
+    """Raw rows that the loads leave out, with the reason; written to a table of their own."""
+    return stored(quality.quarantine_invalid_rows(_raws(spark, data_dir)), "quarantined_rows")
 
 
 # --- customer history -------------------------------------------------------------------------------------------
@@ -186,9 +188,12 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customer history merged with the next snapshot; written to a new location."""
     snaps = _snapshots(spark, data_dir)
     earlier = history.scd2_history(snaps.where(F.col("snapshot_date") < F.lit(APPLY_SNAPSHOT_DATE)))
-    return history.scd2_apply(earlier, snaps.where(F.col("snapshot_date") == F.lit(APPLY_SNAPSHOT_DATE)))
+    before, after = new_run_dir(spark, "history"), new_run_dir(spark, "history")
+    sinks.write_table(earlier, before)
+    return merges.apply_snapshot(spark, before, snaps.where(F.col("snapshot_date") == F.lit(APPLY_SNAPSHOT_DATE)), after)
 
 
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +226,8 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.quarantine_landing_lines(_lines(spark, data_dir))
+    """Landed lines that do not parse, with the reason; written to a table of their own."""
+    return stored(landing.quarantine_landing_lines(_lines(spark, data_dir)), "quarantined_lines")
 
 
 def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,13 +235,17 @@ def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed orders merged with the landed order records, latest landed version winning."""
-    return landing.upsert_landing_orders(processed(spark, data_dir, ORDERS), _lines(spark, data_dir))
+    """Processed orders merged with the landed order records, latest landed version winning; written to a new
+    table."""
+    return stored(landing.upsert_landing_orders(processed(spark, data_dir, ORDERS), _lines(spark, data_dir)),
+                  "merged_orders")
 
 
 def upsert_landing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed payments merged with the landed payment records, latest landed version winning."""
-    return landing.upsert_landing_payments(processed(spark, data_dir, PAYMENTS), _lines(spark, data_dir))
+    """Processed payments merged with the landed payment records, latest landed version winning; written to a
+    new table."""
+    return stored(landing.upsert_landing_payments(processed(spark, data_dir, PAYMENTS), _lines(spark, data_dir)),
+                  "merged_payments")
 
 
 def late_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,7 +529,7 @@ def stream_late_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed payments into reminder alerts against the fully merged orders; returns the stored outbox."""
     out, ck = _stream_dirs(spark, "stream_alerts")
     # Every batch reads these tables, so they are cleaned and merged once.
-    orders = stored(upsert_landing_orders(spark, data_dir), "merged_orders")
+    orders = upsert_landing_orders(spark, data_dir)
     cust = stored(processed(spark, data_dir, CUSTOMERS), "customers")
     sent = read_table(spark, data_dir, "sent_reminders")
     streams.alerts_stream(spark, streams.landing_stream(spark, _landing_source(data_dir)), orders, cust, sent,
