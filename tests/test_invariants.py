@@ -5,10 +5,10 @@ import inspect
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark, same_rows
-from ordermill.operators import cleaning, history
+from ordermill.operators import cleaning, history, landing, quality
 from ordermill.plans import queries as q
-from ordermill.sources.raw import read_raw
-from ordermill.tables import ALL_SPECS
+from ordermill.sources.raw import read_raw, read_table
+from ordermill.tables import ALL_SPECS, ORDERS, PAYMENTS
 
 # Reports that run jobs while being built (streams, writes, iterative rounds) or use Spark ML: their plans
 # are checked by their own tests instead.
@@ -114,3 +114,19 @@ def test_snapshot_merge_job_writes_a_new_location(spark, sf_dir, tmp_path):
         apply_snapshot(spark, stored, snaps.where(F.col("snapshot_date") == last), stored)
     merged = apply_snapshot(spark, stored, snaps.where(F.col("snapshot_date") == last), str(tmp_path / "history_v2"))
     assert same_rows(rows_of_spark(merged), rows_of_spark(history.scd2_history(snaps)))
+
+
+def test_plans_behind_written_tables(spark, small_dir):
+    """Reports that return a written table show only its scan, so the plans that make the tables are checked here."""
+    lines, snaps = read_table(spark, small_dir, "landing_lines"), read_table(spark, small_dir, "customer_snapshots")
+    latest = F.col("snapshot_date") == F.lit(q.APPLY_SNAPSHOT_DATE)
+    made = [
+        landing.upsert_landing_orders(q.processed(spark, small_dir, ORDERS), lines),
+        landing.upsert_landing_payments(q.processed(spark, small_dir, PAYMENTS), lines),
+        landing.quarantine_landing_lines(lines),
+        quality.quarantine_invalid_rows({s.name: read_raw(spark, small_dir, s) for s in ALL_SPECS}),
+        history.scd2_apply(history.scd2_history(snaps.where(~latest)), snaps.where(latest)),
+    ]
+    for df in made:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in FORBIDDEN if node in plan]
