@@ -10,6 +10,8 @@ Everything is joins and aggregates of Spark's own expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,39 +21,44 @@ from ordermill.session import respread, stored
 EDITS = 2
 # Shorter lines are only removed if equal: two edits would turn one short phrase into another.
 MIN_CHARS = 24
+# The keys of all lines need more disk than the lines themselves, so they are counted in passes. Each takes every
+# PASSES-th band of BAND neighbouring lengths.
+PASSES = 4
+BAND = 8
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``i`` (from 0) of a line of ``length``; the last ones take the remainder."""
-    parts = edits + 1
-    short = F.floor(length / parts).cast("int")
-    longer = F.greatest(F.lit(i) - (F.lit(parts) - length % parts), F.lit(0))
-    size = short + F.when(F.lit(i) >= parts - length % parts, 1).otherwise(0)
-    return (short * i + longer).cast("int"), size.cast("int")
-
-
-def _key(length: Column, i: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(i), F.substring("line", start + 1, size))
+def _places(edits: int, probing: bool) -> Column:
+    """Which substrings of a line are keys: (``shorter``, ``segment``, ``shift``) of each.
 
+    As an index entry, a line has one key for each of its segments. As a probe, it also looks for the segments of lines up
+    to ``edits`` shorter, at every place where they can stand: at most ``segment`` edits lie before the first unchanged
+    segment, and the others after it.
+    """
+    places = []
+    for shorter in range(edits + 1 if probing else 1):
+        for i in range(edits + 1):
+            shifts = range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1) if probing else [0]
+            places += [F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("segment"), F.lit(shift).alias("shift"))
+                       for shift in shifts]
+    return F.array(*places)
 
-def segment_keys(edits: int = EDITS) -> Column:
-    """Index entries of ``line``: one for each segment."""
-    n = F.col("length")
-    return F.array(*[_key(n, i, *_segment(n, i, edits)) for i in range(edits + 1)])
 
+def line_keys(lines: DataFrame, edits: int = EDITS, probing: bool = False, passes: int = 1, turn: int = 0) -> DataFrame:
+    """``lines`` (with ``line, length``) once for each ``key`` under which a line stands in the index, or looks into it.
 
-def probe_keys(edits: int = EDITS) -> Column:
-    """Keys under which ``line`` finds every line of its length or up to ``edits`` shorter, within ``edits`` edits."""
-    keys = []
-    for shorter in range(edits + 1):
-        length = F.col("length") - shorter
-        for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
-            # at most i edits lie before the first unchanged segment, and edits - i after it
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                place = start + shift
-                keys.append(F.when((place >= 0) & (place + size <= F.col("length")), _key(length, i, place, size)))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    With several ``passes``, only keys for lines whose length has its turn. A key is made by one small expression over
+    exploded places; an array of all keys in one expression grows too large for the JVM to compile.
+    """
+    parts = edits + 1
+    indexed = F.col("length") - F.col("shorter")
+    whole = F.lit(parts) - indexed % parts  # the first segments are one character shorter than the others
+    start = F.floor(indexed / parts) * F.col("segment") + F.greatest(F.col("segment") - whole, F.lit(0)) + F.col("shift")
+    size = F.floor(indexed / parts) + (F.col("segment") >= whole).cast("int")
+    return (lines.select("*", F.inline(_places(edits, probing)))
+            .where(F.floor(indexed / BAND) % passes == turn)
+            .where((start >= 0) & (start + size <= F.col("length")))
+            .withColumn("key", F.xxhash64(indexed, "segment", F.substring("line", (start + 1).cast("int"), size.cast("int"))))
+            .drop("shorter", "segment", "shift"))
 
 
 def pair_bits() -> Column:
@@ -60,6 +67,16 @@ def pair_bits() -> Column:
         'last', c, 'bits', s.bits ^ shiftleft(1L, pmod(hash(s.last, c), 64))), s -> s.bits)""")
 
 
+def meeting_lines(lines: DataFrame, edits: int = EDITS, passes: int = PASSES) -> DataFrame:
+    """``id`` of every line that shares a key with another one; ``lines`` has ``id, line, length``."""
+    found = []
+    for turn in range(passes):
+        keys = line_keys(lines, edits, True, passes, turn).select("id", "key")
+        shared = respread(keys.groupBy("key").count().where("count > 1").select("key"))
+        found.append(stored(keys.join(shared, "key", "left_semi").select("id").distinct(), "meeting_lines"))
+    return reduce(DataFrame.union, found).distinct()
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b) ids of different lines within ``edits`` edits; ``lines`` has ``id, line``, each line once.
 
@@ -67,14 +84,11 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     :func:`pair_bits` inside the join: one edit changes at most four pairs, so no true match is lost.
     """
     sized = lines.select("id", "line", F.length("line").alias("length")).where(F.col("length") >= MIN_CHARS)
-    keys = sized.select("id", F.explode(probe_keys(edits)).alias("key"))
-    shared = stored(keys.groupBy("key").count().where("count > 1").select("key"), "shared_keys")
-    meeting = stored(keys.join(shared, "key", "left_semi").select("id").distinct(), "meeting_lines")
-    near = stored(sized.join(meeting, "id", "left_semi").withColumn("bits", pair_bits()), "near_lines")
-    index = near.select(F.explode(segment_keys(edits)).alias("key"), F.col("id").alias("b"),
-                        F.col("length").alias("b_length"), F.col("bits").alias("b_bits"))
-    probes = near.select(F.explode(probe_keys(edits)).alias("key"), F.col("id").alias("a"),
-                         F.col("length").alias("a_length"), F.col("bits").alias("a_bits"))
+    near = stored(sized.join(meeting_lines(sized, edits), "id", "left_semi").withColumn("bits", pair_bits()), "near_lines")
+    index = line_keys(near, edits).select("key", F.col("id").alias("b"), F.col("length").alias("b_length"),
+                                          F.col("bits").alias("b_bits"))
+    probes = line_keys(near, edits, True).select("key", F.col("id").alias("a"), F.col("length").alias("a_length"),
+                                                 F.col("bits").alias("a_bits"))
     met = (probes.join(index, "key").where((F.col("a_length") > F.col("b_length")) | (F.col("a") > F.col("b")))
            .where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits)
            .where("a != b").select("a", "b").distinct())
