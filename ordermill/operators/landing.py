@@ -157,6 +157,45 @@ def quarantine_landing_lines(lines: DataFrame) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def repair_landing_lines(lines: DataFrame) -> DataFrame:
+    """Quarantined lines with ``repaired_line``: their text after two repairs, NULL if it would still be bad.
+
+    An amount split by a decimal comma (one field too many, digits followed by one or two digits) is joined with a point,
+    and a valid dd/MM/yyyy date is rewritten as yyyy-MM-dd. Everything else stays as it is.
+    """
+    frames = []
+    for kind, table in KIND_SPECS.items():
+        n = len(table.schema.fields)
+        amount = next(i for i, f in enumerate(table.schema.fields) if f.dataType == T.DoubleType())
+        day = next(i for i, f in enumerate(table.schema.fields) if f.dataType == T.DateType())
+        rows = split_lines(lines, kind).where(~F.col("is_header")).withColumn("reason", bad_line_reason(table))
+        whole, cents = F.get("fields", F.lit(amount)), F.get("fields", F.lit(amount + 1))
+        split_amount = (F.size("fields") == n + 1) & whole.rlike("^[0-9]+$") & cents.rlike("^[0-9]{1,2}$")
+        joined = F.concat(F.slice("fields", 1, amount), F.array(F.concat_ws(".", whole, cents)),
+                          F.slice("fields", amount + 3, n))
+        rows = rows.where(F.col("reason").isNotNull()).withColumn(
+            "fields", F.when(split_amount, joined).otherwise(F.col("fields")))
+        date = F.get("fields", F.lit(day))
+        iso = F.when(date.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.to_date(F.try_to_timestamp(date, F.lit("dd/MM/yyyy"))))
+        dated = F.transform("fields", lambda f, i: F.when(i == day, F.date_format(iso, "yyyy-MM-dd")).otherwise(f))
+        rows = rows.withColumn("fields", F.when(iso.isNotNull(), dated).otherwise(F.col("fields")))
+        frames.append(rows.select("file_name", "line_no", "reason", F.when(
+            bad_line_reason(table).isNull(), F.array_join("fields", ",")).alias("repaired_line")))
+    return frames[0].unionByName(frames[1])
+
+
+def landing_file_latency(lines: DataFrame) -> DataFrame:
+    """Hours from the newest business date of every landed file to its landing; NULL for a file without a valid date."""
+    newest = None
+    for kind, table in KIND_SPECS.items():
+        dates = parse_records(lines, kind).select("file_name", F.col(table.date_columns[0]).alias("date"))
+        newest = dates if newest is None else newest.unionByName(dates)
+    newest = newest.groupBy("file_name").agg(F.max("date").alias("newest_date"))
+    files = lines.where(_kind(F.col("file_name")).isNotNull()).groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    hours = (F.unix_micros("landed_at") / 3_600_000_000) - F.unix_date("newest_date") * 24
+    return files.join(newest, "file_name", "left").select("file_name", "landed_at", "newest_date", hours.alias("latency_hours"))
+
+
 def redelivered_landing_files(lines: DataFrame) -> DataFrame:
     """Files whose every line repeats an earlier delivered file of the same kind, with that original.
 
@@ -415,6 +454,17 @@ QUARANTINE_LANDING_LINES_SQL = ("SELECT * FROM (" + _quarantine_sql("orders") +
                                 + _quarantine_sql("payments") + ") WHERE reason IS NOT NULL")
 
 
+LANDING_FILE_LATENCY_SQL = f"""
+WITH d AS (SELECT file_name, max(d) AS newest_date FROM (
+             SELECT file_name, order_date AS d FROM ({PARSE_LANDING_ORDERS_SQL})
+             UNION ALL SELECT file_name, payment_date FROM ({PARSE_LANDING_PAYMENTS_SQL})) GROUP BY file_name),
+f AS (SELECT file_name, max(landed_at) AS landed_at FROM landing_lines
+      WHERE contains(file_name, 'landing/orders/') OR contains(file_name, 'landing/payments/') GROUP BY file_name)
+SELECT f.file_name, f.landed_at, d.newest_date,
+       epoch_us(f.landed_at) / 3.6e9 - date_diff('day', DATE '1970-01-01', d.newest_date) * 24 AS latency_hours
+FROM f LEFT JOIN d ON f.file_name = d.file_name"""
+
+
 def _check_schema_sql(kind: str) -> str:
     table = KIND_SPECS[kind]
     parts = []

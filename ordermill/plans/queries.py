@@ -151,6 +151,15 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_audit(_raws(spark, data_dir))
 
 
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_columns(_raws(spark, data_dir))
+
+
+def mart_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.mart_coverage_by_day(processed(spark, data_dir, ORDERS), processed(spark, data_dir, ORDER_ITEMS),
+                                        processed(spark, data_dir, CUSTOMERS), processed(spark, data_dir, PAYMENTS))
+
+
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_keys(_raws(spark, data_dir))
 
@@ -230,6 +239,14 @@ def quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(landing.quarantine_landing_lines(_lines(spark, data_dir)), "quarantined_lines")
 
 
+def repair_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.repair_landing_lines(_lines(spark, data_dir))
+
+
+def landing_file_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_file_latency(_lines(spark, data_dir))
+
+
 def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.redelivered_landing_files(_lines(spark, data_dir))
 

@@ -6,6 +6,9 @@ import itertools
 import math
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from ordermill.operators import landing
 from ordermill.operators import reports
 from ordermill.plans import queries as q
 
@@ -183,3 +186,27 @@ def test_run_notices_one_per_attempt_and_recipient(spark, sf_dir):
         detail = run["error_message"] if run["status"] == "failed" else run["output_path"]
         assert html.escape(detail or "", quote=True) in r["body"]
         assert run["finished_at"].strftime("%Y-%m-%d %H:%M:%S") in r["body"]
+
+
+def test_repaired_landing_lines(spark):
+    # made up for this test: landed order lines with day-first dates, decimal commas and other faults
+    lines = ["order_id,customer_id,order_date,status,channel,total_amount,currency",
+             "O1,C1,2025-12-01,paid,web,64.61,EUR",
+             "O2,C1,2025-12-01,paid,web,64,61,EUR\r",
+             "O3,C1,31/12/2025,paid,web,7,EUR",
+             "O4,C1,31/12/2025,paid,,64,6,EUR",
+             "O5,C1,31/02/2025,paid,web,7,EUR",
+             "O6,C1,2025-12-01,paid,web,n/a,EUR",
+             "O7,C1,2025-12-01,paid",
+             "O8,C1,2025-12-01,paid,web,64,617,EUR"]
+    rows = [("landing/orders/a.csv", i, line) for i, line in enumerate(lines, 1)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string").withColumn("landed_at", F.current_timestamp())
+    got = {r.line_no: (r.reason, r.repaired_line) for r in landing.repair_landing_lines(df).collect()}
+    assert got == {
+        3: ("field_count", "O2,C1,2025-12-01,paid,web,64.61,EUR"),
+        4: ("unparsable:order_date", "O3,C1,2025-12-31,paid,web,7,EUR"),
+        5: ("field_count", "O4,C1,2025-12-31,paid,,64.6,EUR"),
+        6: ("unparsable:order_date", None),
+        7: ("unparsable:total_amount", None),
+        8: ("field_count", None),
+        9: ("field_count", None)}
