@@ -1,10 +1,13 @@
 """Removing lines that repeat an earlier line, exactly or within two edits.
 
-Equal lines meet by their hash. For the others, a line of length l is cut into three segments; two edits cannot touch
-all three, so a line within two edits holds one segment unchanged, shifted by no more than the edits allow. Segments are
-indexed by length, number and content, and each line probes the index with the few substrings that can match a segment
-of a line as long as itself or up to two characters shorter. Lines that meet are compared by a small signature in the
-join, and what passes is verified with a banded edit distance.
+Two edits are allowed between lines of 24 or more characters and one edit from 12 characters on; the shorter line counts.
+Lines of fewer than 12 characters are only removed if equal: one edit can turn a short phrase into another.
+
+Equal lines meet by their hash. For the others, a line that allows two edits is cut into three segments; two edits cannot
+touch all three, so a line within two edits holds one segment unchanged, shifted by no more than the edits allow. A line
+that allows one edit has two segments. Segments are indexed by length, number and content, and each line probes the index
+with the few substrings that can match a segment of a line as long as itself or up to two characters shorter. Lines that
+meet are compared by a small signature in the join, and what passes is verified with a banded edit distance.
 Everything is joins and aggregates of Spark's own expressions.
 """
 
@@ -19,16 +22,21 @@ from ordermill.functions.components import connected_components
 from ordermill.session import respread, stored
 
 EDITS = 2
-# Shorter lines are only removed if equal: two edits would turn one short phrase into another.
-MIN_CHARS = 24
+# Lines may differ by one edit for every so many characters of the shorter one, up to the given number of edits.
+CHARS_PER_EDIT = 12
 # The keys of all lines need more disk than the lines themselves, so they are counted in passes. Each takes every
 # PASSES-th band of BAND neighbouring lengths.
 PASSES = 4
 BAND = 8
 
 
-def _places(edits: int, probing: bool) -> Column:
-    """Which substrings of a line are keys: (``shorter``, ``segment``, ``shift``) of each.
+def allowed_edits(length: Column, edits: int = EDITS) -> Column:
+    """How many edits may lie between a line of ``length`` characters and one that is as long or longer."""
+    return F.least(F.lit(edits), F.floor(length / CHARS_PER_EDIT).cast("int"))
+
+
+def _places(edits: int, probing: bool) -> list[Column]:
+    """Which substrings of a line are keys if ``edits`` are allowed: (``edits``, ``shorter``, ``segment``, ``shift``) of each.
 
     As an index entry, a line has one key for each of its segments. As a probe, it also looks for the segments of lines up
     to ``edits`` shorter, at every place where they can stand: at most ``segment`` edits lie before the first unchanged
@@ -38,9 +46,9 @@ def _places(edits: int, probing: bool) -> Column:
     for shorter in range(edits + 1 if probing else 1):
         for i in range(edits + 1):
             shifts = range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1) if probing else [0]
-            places += [F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("segment"), F.lit(shift).alias("shift"))
-                       for shift in shifts]
-    return F.array(*places)
+            places += [F.struct(F.lit(edits).alias("edits"), F.lit(shorter).alias("shorter"), F.lit(i).alias("segment"),
+                                F.lit(shift).alias("shift")) for shift in shifts]
+    return places
 
 
 def line_keys(lines: DataFrame, edits: int = EDITS, probing: bool = False, passes: int = 1, turn: int = 0) -> DataFrame:
@@ -49,16 +57,18 @@ def line_keys(lines: DataFrame, edits: int = EDITS, probing: bool = False, passe
     With several ``passes``, only keys for lines whose length has its turn. A key is made by one small expression over
     exploded places; an array of all keys in one expression grows too large for the JVM to compile.
     """
-    parts = edits + 1
+    places = [place for allowed in range(1, edits + 1) for place in _places(allowed, probing)]
+    parts = F.col("edits") + 1
     indexed = F.col("length") - F.col("shorter")
-    whole = F.lit(parts) - indexed % parts  # the first segments are one character shorter than the others
+    whole = parts - indexed % parts  # the first segments are one character shorter than the others
     start = F.floor(indexed / parts) * F.col("segment") + F.greatest(F.col("segment") - whole, F.lit(0)) + F.col("shift")
     size = F.floor(indexed / parts) + (F.col("segment") >= whole).cast("int")
-    return (lines.select("*", F.inline(_places(edits, probing)))
+    return (lines.select("*", F.inline(F.array(*places)))
+            .where(F.col("edits") == allowed_edits(indexed, edits))
             .where(F.floor(indexed / BAND) % passes == turn)
             .where((start >= 0) & (start + size <= F.col("length")))
             .withColumn("key", F.xxhash64(indexed, "segment", F.substring("line", (start + 1).cast("int"), size.cast("int"))))
-            .drop("shorter", "segment", "shift"))
+            .drop("edits", "shorter", "segment", "shift"))
 
 
 def pair_bits() -> Column:
@@ -78,24 +88,26 @@ def meeting_lines(lines: DataFrame, edits: int = EDITS, passes: int = PASSES) ->
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(a, b) ids of different lines within ``edits`` edits; ``lines`` has ``id, line``, each line once.
+    """(a, b) ids of different lines within ``edits`` edits, fewer if the shorter line b allows fewer.
+
+    ``lines`` has ``id, line``, each line once. See :func:`allowed_edits`.
 
     Most lines share no key with any other and leave first. Lines that meet in the index are compared by their
     :func:`pair_bits` inside the join: one edit changes at most four pairs, so no true match is lost.
     """
-    sized = lines.select("id", "line", F.length("line").alias("length")).where(F.col("length") >= MIN_CHARS)
+    sized = lines.select("id", "line", F.length("line").alias("length")).where(F.col("length") >= CHARS_PER_EDIT)
     near = stored(sized.join(meeting_lines(sized, edits), "id", "left_semi").withColumn("bits", pair_bits()), "near_lines")
     index = line_keys(near, edits).select("key", F.col("id").alias("b"), F.col("length").alias("b_length"),
                                           F.col("bits").alias("b_bits"))
     probes = line_keys(near, edits, True).select("key", F.col("id").alias("a"), F.col("length").alias("a_length"),
                                                  F.col("bits").alias("a_bits"))
     met = (probes.join(index, "key").where((F.col("a_length") > F.col("b_length")) | (F.col("a") > F.col("b")))
-           .where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits)
+           .where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * allowed_edits(F.col("b_length"), edits))
            .where("a != b").select("a", "b").distinct())
     met = stored(met, "met")
     texts = near.select("id", "line")
     return (met.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-            .where(F.levenshtein("a_line", "b_line", edits) >= 0).select("a", "b"))
+            .where(F.levenshtein("a_line", "b_line", edits).between(0, allowed_edits(F.length("b_line"), edits))).select("a", "b"))
 
 
 def _row_key() -> Column:
@@ -105,8 +117,9 @@ def _row_key() -> Column:
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``row_key`` and ``gone``: numbers (from 0) of its lines that repeat an earlier line.
 
-    Lines are alike if a chain of steps of at most ``edits`` edits joins them; the first of them in order of doc_id
-    (NULL last) and line number stays. Blank lines are never removed.
+    Lines are alike if a chain of steps of at most ``edits`` edits joins them, with one edit at most for every
+    CHARS_PER_EDIT characters of the shorter line; lines of fewer characters are alike only if equal. The first of them in
+    order of doc_id (NULL last) and line number stays. Blank lines are never removed.
     """
     lines = (docs.select("doc_id", _row_key().alias("row_key"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
              .where(F.trim("line") != "").withColumn("id", F.xxhash64("line")))

@@ -59,7 +59,10 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line within two edits."""
+    """Every document without the lines that repeat an earlier line within two edits.
+
+    Lines of 12 to 23 characters may differ by one edit, shorter ones not at all.
+    """
     return line_dedup.without_repeated_lines(_table(spark, data_dir, "documents"))
 
 

@@ -118,7 +118,7 @@ def test_similar_lines(spark):
     import random
     rnd = random.Random(2)
     lines = set()
-    for base in ("".join(rnd.choice("abcd ") for _ in range(n)) for n in (23, 24, 25, 26, 31, 40, 41)):
+    for base in ("".join(rnd.choice("abcd ") for _ in range(n)) for n in (3, 11, 12, 13, 17, 22, 23, 24, 25, 26, 31, 40, 41)):
         for _ in range(25):
             line = list(base)
             for _ in range(rnd.randrange(4)):
@@ -128,7 +128,8 @@ def test_similar_lines(spark):
     lines = sorted(lines)
     found = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
     expected = {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i])
-                if min(len(a), len(b)) >= line_dedup.MIN_CHARS and edits(a, b) <= 2}
+                if edits(a, b) <= min(2, min(len(a), len(b)) // 12)}
+    assert any(len(lines[i]) < 24 for i, _ in expected)
     assert {(max(r), min(r)) for r in found} == expected and len(found) == len(expected)
 
 
@@ -140,3 +141,9 @@ def test_repeated_lines_go(documents):
     assert Counter((r.doc_id, r.n_lines, r.n_removed, r.text) for r in got) == Counter([
         (2, 4, 2, "short\n"), (1, 3, 1, f"new\n{line}"), (3, 0, 0, None), (4, 1, 0, ""), (5, 2, 2, ""), (None, 1, 1, ""),
         (6, 1, 1, ""), (6, 1, 1, "")])
+
+
+def test_short_near_copies_go(documents):
+    rows = [(1, "The red barn.\nIt is 5."), (2, "The, red barn.\nIt is 6."), (3, "The old barns.")]
+    got = line_dedup.without_repeated_lines(documents(rows)).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "It is 6.", 3: "The old barns."}
