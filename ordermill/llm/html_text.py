@@ -2,13 +2,15 @@
 
 A page is parsed into open elements, closing those whose end tags HTML lets authors leave out. Hidden elements are
 skipped. Text flows into lines; block elements break lines, paragraphs and headings stand apart by an empty line,
-list items carry markers and indents, and the cells of a table line up in columns.
+list items carry markers and indents, and the cells of a table line up in columns. Formulas and drawings give their text
+and labels; form fields give what they show before anyone fills them in.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from html import unescape
 from html.parser import HTMLParser
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +19,18 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist "
-                   "select textarea title".split())
+UNSEEN = frozenset("head script style template noscript iframe object canvas audio video datalist "
+                   "title".split())
+# Elements of drawings and formulas that are not shown, and those whose text stands apart from its neighbours.
+UNSEEN_IN = {"svg": frozenset("desc defs metadata symbol clippath mask marker pattern".split()),
+             "math": frozenset("annotation annotation-xml mphantom".split())}
+SPACED_IN = {"svg": frozenset(("text",)), "math": frozenset(("mfrac", "mtd"))}
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Blocks with an empty line around them, and plain ones that only start a new line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = APART | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd "
                            "figcaption details summary center caption tr".split())
+EXACT = frozenset(("pre", "textarea"))
 ITEMS, CELLS, SECTIONS = frozenset(("li",)), frozenset(("td", "th")), frozenset(("thead", "tbody", "tfoot"))
 # A start tag ends open elements of the second set, unless one of the third is opened within them.
 LISTS, TABLE = frozenset(("ul", "ol")), frozenset(("table",))
@@ -95,9 +102,27 @@ class Flow:
         return self.lines
 
 
+class Menu:
+    """The options of a ``select``: a list shows them all, a closed menu the selected or else the first usable one."""
+
+    def __init__(self, given: dict):
+        size = given.get("size") or ""
+        self.is_list = "multiple" in given or size.isdecimal() and size.lstrip("0") not in ("", "1")
+        self.group_off = False
+        self.options: list[tuple[int, bool, str]] = []  # (2 selected, 1 usable or 0, whether a list shows it, text)
+
+    def shown(self) -> list[str]:
+        if self.is_list:
+            return [text for _, listed, text in self.options if listed]
+        selected = [text for rank, _, text in self.options if rank == 2]
+        return selected[-1:] or [text for rank, _, text in self.options if rank == 1][:1]
+
+
 class PageText(HTMLParser):
     """Builds the open elements of a page and renders their text as they close."""
 
+    CDATA_CONTENT_ELEMENTS = (*HTMLParser.CDATA_CONTENT_ELEMENTS, "textarea")  # tags in it are shown as they are written
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # (tag, whether it is what hides its content)
@@ -105,6 +130,8 @@ class PageText(HTMLParser):
         self.flows = [Flow()]
         self.lists: list[int | None] = []  # next number of each open ordered list
         self.tables: list[list[list[list[str]]]] = []  # rows of cells of lines
+        self.graphics: list[str] = []  # open drawings and formulas
+        self.menus: list[Menu] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
@@ -116,12 +143,35 @@ class PageText(HTMLParser):
                 self._void(tag, dict(attrs))
             return
         given = dict(attrs)
+        if tag in ("option", "optgroup") and self.menus:
+            self._close_implied(frozenset(("option", tag)), frozenset(("select",)))
         hides = tag in UNSEEN or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
+        if self.graphics:
+            hides = (hides or tag in UNSEEN_IN[self.graphics[-1]] or given.get("display") == "none"
+                     or given.get("visibility") in ("hidden", "collapse"))
+        if tag == "option" and self.menus and not self.hidden:
+            menu = self.menus[-1]
+            rank = 2 if "selected" in given else int("disabled" not in given and not menu.group_off)
+            menu.options.append((rank, not hides, given.get("label") or ""))
+            hides = False  # a closed menu shows its option even if the opened one does not list it
+        spaced = self._stands_apart(tag, given)
         self.open.append((tag, hides))
         self.hidden += hides
         if self.hidden:
             return
         flow = self.flows[-1]
+        if spaced:
+            flow.text(" ")
+        if tag in UNSEEN_IN:
+            self.graphics.append(tag)
+        elif tag == "select":
+            self.menus.append(Menu(given))
+            self.flows.append(Flow())
+        elif tag == "optgroup" and self.menus:
+            self.menus[-1].group_off = "disabled" in given
+            self.menus[-1].options.append((0, bool(given.get("label")), given.get("label") or ""))
+        elif tag == "textarea" or tag == "option" and self.menus:
+            self.flows.append(Flow())
         if tag in BLOCKS:
             flow.end_block(tag in APART and not (tag in LISTS and self.lists))
         if tag in LISTS:
@@ -141,7 +191,24 @@ class PageText(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(Flow())
-        self.exact += tag == "pre"
+        self.exact += tag in EXACT
+
+    def _stands_apart(self, tag: str, given: dict) -> bool:
+        """Whether a part of a drawing or formula is placed by itself: a label, a line of one, a half of a fraction."""
+        if not self.graphics:
+            return False
+        return tag in SPACED_IN[self.graphics[-1]] or self.open[-1][0] == "mfrac" or tag == "tspan" and "x" in given
+
+    def _field(self, lines: list[str]) -> None:
+        """What a form field shows: within the line if it is one line, else in lines of its own."""
+        flow = self.flows[-1]
+        if len(lines) < 2:
+            flow.text(f" {''.join(lines)} ")
+            return
+        flow.end_line()
+        for line in lines:
+            flow.text(line, exact=True)
+            flow.end_line(keep_empty=True)
 
     def _void(self, tag: str, given: dict) -> None:
         flow = self.flows[-1]
@@ -179,8 +246,24 @@ class PageText(HTMLParser):
             cell = self.flows.pop().done()
             self.tables[-1][-1].append(cell)
             return
-        self.exact -= tag == "pre"
+        self.exact -= tag in EXACT
+        if tag == "textarea":
+            lines = self.flows.pop().done()
+            self._field(lines[1:] if lines and not lines[0] else lines)  # a line break right after the tag is not shown
+        elif tag == "option" and self.menus:
+            text, options = " ".join(self.flows.pop().done()), self.menus[-1].options
+            rank, listed, label = options[-1]
+            options[-1] = rank, listed, label or text
+        elif tag == "select":
+            self.flows.pop()
+            self._field(self.menus.pop().shown())
+        elif tag == "optgroup" and self.menus:
+            self.menus[-1].group_off = False
+        elif tag in UNSEEN_IN:
+            self.graphics.pop()
         flow = self.flows[-1]
+        if self.graphics and tag in SPACED_IN[self.graphics[-1]]:
+            flow.text(" ")
         if tag == "table" and self.tables:
             flow.end_block(True)
             for line in aligned(self.tables.pop()):
@@ -195,11 +278,16 @@ class PageText(HTMLParser):
             flow.marker = ""
 
     def handle_data(self, data: str) -> None:
+        if self.cdata_elem == "textarea":
+            data = unescape(data)
         if not self.hidden:
             self.flows[-1].text(data, exact=bool(self.exact))
 
     def result(self) -> str:
-        if CUT_TAG.match(self.rawdata):
+        if self.cdata_elem == "textarea":
+            self.handle_data(self.rawdata)  # a field that is never closed shows the rest of the page
+            self.rawdata = ""
+        elif CUT_TAG.match(self.rawdata):
             self.rawdata = ""  # a tag that the page's end cuts off is not text
         self.close()
         while self.open:

@@ -171,6 +171,16 @@ PAGES = [
     ("<pre>a\n   b</pre></div></p><div>c</div><div>d</div>", "a\n   b\n\nc\nd"),
     ("<p>cut off <a href='", "cut off"),
     ("<div>" * 5000 + "deep", "deep"),
+    ("so <math><semantics><mrow><mi>y</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>\\frac</annotation>"
+     "</semantics></math> holds", "so y= 1 2 holds"),
+    ("<svg><title>t</title><desc>d</desc><defs><text>u</text></defs><text>Jan</text><text>F<tspan>eb</tspan></text>"
+     "<text display='none'>no</text></svg><desc>seen</desc>", "Jan Feb seen"),
+    ("Note<textarea>\nuse <b> &amp;amp; </textarea>!", "Note use <b> &amp; !"),
+    ("a<textarea>b\n\n  c</textarea>d", "a\nb\n\n  c\nd"), ("a <textarea>b <i>c", "a b <i>c"),
+    ("Size <select><option>S<option selected>M</option><option>L</select> only", "Size M only"),
+    ("<select><option disabled>pick<optgroup label=g disabled><option>x</optgroup><option>y<option>z</select>", "y"),
+    ("<select><option selected disabled hidden>Choose</option><option>x</select>", "Choose"),
+    ("<select multiple><optgroup label=G><option>x<option hidden>h<option label=Y>y</select>end", "G\nx\nY\nend"),
 ]
 
 
