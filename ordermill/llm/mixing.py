@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, exact to the word.
+"""Mixing sources to target weights: counts exact to the word, texts to the whole document.
 
 Each document gets a random but repeatable 64-bit key. The keys of a source, in order, are its shuffled reading
 order; a source's budget is met by reading in that order, from the start again (a new epoch) if needed. To find
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.batches import unpacked
 from ordermill.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,7 +67,7 @@ def cuts(sized: DataFrame, weights=cyclic_weights, share: float = MIX_SHARE, epo
     """One row per source: ``source_size, target, epochs`` (whole readings) and where the last reading stops.
 
     Documents with a key below ``cut_key`` are read once more in full. The ``cut_rows`` rows at ``cut_key`` (one,
-    unless a row is repeated) give their first words only, ``cut_words`` in all, which meets the target exactly.
+    unless a row is repeated) count for ``cut_words`` in all, which meets the target exactly.
     """
     by_slice = stored(sized.groupBy("source", "slice").agg(F.sum("size").alias("words")), "slices")
     sources = by_slice.groupBy("source").agg(F.sum("words").alias("source_size"))
@@ -113,19 +114,14 @@ def words_taken(docs: DataFrame, **how) -> DataFrame:
 
 
 def mixed(docs: DataFrame, **how) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated once per epoch; the document at a cut ends after its last word taken.
+    """The mix itself: rows of ``docs``, unchanged and repeated once per reading. Documents without words take no part.
 
-    All columns stay as they are, ``text`` aside. Documents without words take no part.
+    The document at a source's cut is given whole, so a source exceeds its target, and the counts of :func:`words_taken`,
+    by less than that document. Rows that repeat its id and text count as part of it.
     """
     plan = cuts(stored(keyed(docs), "sized"), **how).select(F.struct("*").alias("_cut"))
-    parts = F.array_repeat(F.lit(-1).cast("long"), F.col("epochs").cast("int"))
-    last = _last_reading(F.array(F.lit(-1).cast("long")), F.array(F.floor(F.col("cut_words") / F.col("cut_rows"))),
-                         F.array().cast("array<bigint>"))
-    rows = (docs.select(F.struct("*").alias("_doc"), _key().alias("key"), "source")
+    readings = (F.col("epochs") + _last_reading(F.lit(1), F.lit(1), F.lit(0))).cast("int")
+    rows = (docs.where(F.regexp_like("text", F.lit(WORD))).select(F.struct("*").alias("_doc"), _key().alias("key"), "source")
             .join(plan, F.col("source").eqNullSafe(F.col("_cut.source"))).select("_doc", "key", "_cut.*")
-            .select("_doc", F.explode(F.concat(parts, last)).alias("words"))
-            .where(F.regexp_like("_doc.text", F.lit(WORD)) & (F.col("words") != 0)))
-    first = F.array_join(F.slice(F.regexp_extract_all("_doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
-                                 F.lit(1), F.col("words").cast("int")), "")
-    text = F.when(F.col("words") < 0, F.col("_doc.text")).otherwise(first)
-    return rows.select(*[text.alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns])
+            .select(F.col("_doc").alias("doc"), F.explode(F.array_repeat(F.lit(0), readings))))
+    return unpacked(rows)

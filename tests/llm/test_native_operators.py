@@ -70,18 +70,20 @@ def test_mix_meets_targets(documents, odd_rows):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.words_taken(docs.repartition(5)).collect()))
 
 
-def test_mixed_texts_have_the_words_taken(documents, odd_rows):
+def test_mixed_texts_are_whole(documents, odd_rows):
     docs = documents(odd_rows)
     out = mixing.mixed(docs)
     assert out.columns == docs.columns
     words = Counter()
     for r in out.collect():
         words[r.doc_id] += len(WORD.findall(r.text))
-        assert any((r.text == t[1] or (t[1] or "").startswith(r.text)) for t in odd_rows if t[0] == r.doc_id)
-    taken = Counter()
-    for r in mixing.words_taken(docs).collect():
-        taken[r.doc_id] += r.taken
-    assert +words == +taken
+        assert r.n_chars == len(r.text) and any(r.text == t[1] for t in odd_rows if t[0] == r.doc_id)
+    taken = [r for r in mixing.words_taken(docs).collect() if r.taken]
+    assert any(r.taken % r.size for r in taken)
+    expected = Counter()
+    for r in taken:
+        expected[r.doc_id] += -(-r.taken // r.size) * r.size
+    assert +words == expected
     assert mixing.mixed(documents([])).count() == 0 and mixing.words_taken(documents([(1, None)])).first().taken == 0
 
 
