@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import exact_dedup as exact
-from ordermill.llm import (decontamination, html_text, language, line_dedup, mixing, quality, sharding, simhash,
+from ordermill.llm import (bpe, decontamination, html_text, language, line_dedup, mixing, quality, sharding, simhash,
                            substring_dedup)
 
 
@@ -70,3 +70,12 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 20 or more words that stood earlier."""
     return (substring_dedup.without_repeats(_table(spark, data_dir, "documents"), F.col("doc_id"))
             .select(F.col("doc").alias("doc_id"), "n_words", "n_removed", "kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    tokens = bpe.encoded(_table(spark, data_dir, "documents"), F.col("doc_id"))
+    texts = bpe.decoded(tokens, F.struct(F.col("doc").alias("doc_id"), "ids"))
+    ids = F.array_join(F.col("doc.ids").cast("array<string>"), " ")
+    return texts.select("doc.doc_id", F.array_size("doc.ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
