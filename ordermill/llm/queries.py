@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import exact_dedup as exact
-from ordermill.llm import (bpe, decontamination, html_text, language, line_dedup, mixing, quality, sharding, simhash,
-                           substring_dedup)
+from ordermill.llm import (bpe, decontamination, html_text, language, line_dedup, mixing, quality, search, sharding,
+                           simhash, substring_dedup)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.col("doc.ids").cast("array<string>"), " ")
     return texts.select("doc.doc_id", F.array_size("doc.ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
