@@ -18,7 +18,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -30,8 +29,11 @@ from ordermill.llm.batches import map_texts
 
 # What a byte-level vocabulary splits texts by if its file names no pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words of up to so many characters are remembered, at most so many in each worker.
+# Words of up to so many characters are merged together and remembered; a worker remembers about so many.
 SHORT_WORD, REMEMBERED = 40, 200_000
+# Texts are read in pieces of about so many characters, cut at single spaces.
+PIECE = 500_000
+CUT = regex.compile(r"(?<=[^\s]) (?=[^\s])")
 # Bytes that stand for themselves in a vocabulary; the others follow from code point 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
@@ -78,9 +80,9 @@ class Vocabulary:
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
-        self.made = [ids[a + b] for a, b in merges]
-        self.inner = [ids[s] for s in byte_symbols()]
-        self.final = [ids[s + suffix] for s in byte_symbols()]
+        self.made = np.array([ids[a + b] for a, b in merges], "i8")
+        self.inner = np.array([ids[s] for s in byte_symbols()])
+        self.final = np.array([ids[s + suffix] for s in byte_symbols()])
         names = {i: t for t, i in (ids | self.special).items()}
         self.sizes = {i: len(t.removesuffix(suffix)) for t, i in ids.items()}
         self.lookahead = sufficient_lookahead(merges, suffix)
@@ -104,18 +106,44 @@ class Encoder:
         self.words = regex.compile(vocabulary.pattern)
         names = "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True)))
         self.special = regex.compile(f"({names})") if names else None
-        self.short = lru_cache(REMEMBERED)(lambda word: tuple(self.tokens(word)))
-
-    def encode(self, text: str) -> Iterator[int]:
+        self.known = self.named = {name: (i,) for name, i in vocabulary.special.items()}
+        # Merges by pair of tokens, for looking up many at once.
+        keys = np.array([a << 32 | b for a, b in vocabulary.ranks])
+        self.by_key = np.argsort(keys)
+        self.keys = keys[self.by_key]
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        found: list[list[np.ndarray]] = []
+        waiting, size = [], 0
+        for text in texts:
+            found.append([np.zeros(0, "i4")])
+            for piece in self.pieces(text):
+                words = [piece] if piece in self.named else self.words.findall(self.normalised(piece))
+                waiting.append((found[-1], words))
+                size += len(piece)
+                if size > PIECE:
+                    self.settle(waiting)
+                    waiting, size = [], 0
+        self.settle(waiting)
+        return [np.concatenate(parts) for parts in found]
+
+    def pieces(self, text: str) -> Iterator[str]:
+        """``text`` in pieces that no word crosses; special tokens are pieces of their own."""
         for part in self.special.split(text) if self.special else [text]:
-            if part in self.vocabulary.special:
-                yield self.vocabulary.special[part]
-                continue
-            words = self.words.findall(self.normalised(part))
-            if max(map(len, words), default=0) <= SHORT_WORD:
-                yield from chain.from_iterable(map(self.short, words))
-            else:
-                yield from chain.from_iterable(self.short(w) if len(w) <= SHORT_WORD else self.tokens(w) for w in words)
+            start = 0
+            while len(part) - start > PIECE and (cut := CUT.search(part, start + PIECE)):
+                yield part[start:cut.start()]
+                start = cut.start()
+            yield part[start:]
+
+    def settle(self, waiting: list[tuple[list, list[str]]]) -> None:
+        """Append the ids of each list of words to the list beside it."""
+        self.learn({word for _, words in waiting for word in words})
+        for parts, words in waiting:
+            short = max(map(len, words), default=0) <= SHORT_WORD
+            each = map(self.known.__getitem__, words) if short else (self.known.get(w) or self.tokens(w) for w in words)
+            parts.append(np.fromiter(chain.from_iterable(each), "i4"))
 
     def normalised(self, text: str) -> str:
         if self.vocabulary.compose:
@@ -128,12 +156,12 @@ class Encoder:
         v, symbols, start = self.vocabulary, word.encode("utf-8", "replace"), 0
         while len(symbols) - start > v.window:
             settled = start + v.window - v.lookahead
-            for token in self.merged([v.inner[b] for b in symbols[start:start + v.window]]):
+            for token in self.merged([int(v.inner[b]) for b in symbols[start:start + v.window]]):
                 if start + v.sizes[token] > settled:
                     break
                 start += v.sizes[token]
                 yield token
-        yield from self.merged([*(v.inner[b] for b in symbols[start:-1]), v.final[symbols[-1]]])
+        yield from self.merged([*(int(v.inner[b]) for b in symbols[start:-1]), int(v.final[symbols[-1]])])
 
     def merged(self, tokens: list[int]) -> list[int]:
         """``tokens`` after all merges: the earliest merge of the list first, and the leftmost of equal ones."""
@@ -146,7 +174,7 @@ class Encoder:
             j = after[i]
             if j >= n or rank_of((tokens[i], tokens[j])) != rank:
                 continue  # one of the two tokens has been merged with another since
-            tokens[i], tokens[j], after[i] = made[rank], None, after[j]
+            tokens[i], tokens[j], after[i] = int(made[rank]), None, after[j]
             if after[i] < n:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
@@ -154,6 +182,51 @@ class Encoder:
                     heapq.heappush(waiting, rank * n + a)
         return [t for t in tokens if t is not None]
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the tokens of all short ``words``, merging those that are new together."""
+        if len(self.known) + len(words) > REMEMBERED:
+            self.known = dict(self.named)
+        new = [w for w in words.difference(self.known) if len(w) <= SHORT_WORD]
+        if new:
+            self.known.update(zip(new, self.merged_together(new)))
+
+    def merged_together(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        """The tokens of many short words. Each round makes the next merge of every word that has one left."""
+        v, none = self.vocabulary, len(self.keys)
+        encoded = [w.encode("utf-8", "replace") for w in words]
+        sizes = np.array([len(e) for e in encoded])
+        symbols = np.frombuffer(b"".join(encoded), "u1")
+        word, last = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes) - 1
+        tokens = v.inner[symbols]
+        tokens[last] = v.final[symbols[last]]
+
+        def rank_at(at):
+            """Ranks of the pairs that begin at ``at``, ``none`` where a word ends or the pair does not merge."""
+            after = np.minimum(at + 1, len(tokens) - 1)
+            key = tokens[at] << 32 | tokens[after]
+            found = np.minimum(np.searchsorted(self.keys, key), none - 1)
+            return np.where((self.keys[found] == key) & (word[at] == word[after]) & (after > at), self.by_key[found], none)
+
+        ranks, done = rank_at(np.arange(len(tokens))), []
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(tokens)))
+            going = lowest < none
+            done.append((word[~going], tokens[~going]))
+            word, tokens, ranks, lowest = word[going], tokens[going], ranks[going], lowest[going]
+            at = np.flatnonzero(ranks == lowest)
+            at = at[np.diff(word[at], prepend=-1) > 0]  # the leftmost of each word
+            tokens[at] = v.made[ranks[at]]
+            kept = np.ones(len(tokens), bool)
+            kept[at + 1] = False
+            word, tokens, ranks, at = word[kept], tokens[kept], ranks[kept], at - np.arange(len(at))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            ranks[changed] = rank_at(changed)
+        word, tokens = (np.concatenate(part) for part in zip(*done))
+        ids = tokens[np.argsort(word, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return (tuple(ids[a:b]) for a, b in zip([0, *ends], ends))
+
 
 def decode(vocabulary: Vocabulary, ids: Iterable[int]) -> Iterator[str]:
     """The text of ``ids`` piece by piece; what is not UTF-8 becomes U+FFFD, and unknown ids give nothing."""
@@ -172,24 +245,39 @@ def default_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encoded(docs: DataFrame, keep: Column, path: str | None = None) -> DataFrame:
+def _vocabulary(rows: DataFrame, path: str | None):
+    return rows.sparkSession.sparkContext.broadcast(Vocabulary(path or default_path()))
+
+
+def _encoder(shared) -> Encoder:
+    """Kept with the broadcast tables, so that later tasks of the same worker know the words already."""
+    if "encoder" not in vars(shared.value):
+        shared.value.encoder = Encoder(shared.value)
+    return shared.value.encoder
+
+
+def encoded(docs: DataFrame, keep: Column, path: str | None = None, with_text: bool = False) -> DataFrame:
     """``doc`` (``keep``) and the token ``ids`` of ``text``, for every row of ``docs``.
 
-    A NULL or empty text has no tokens. Strings of special tokens in a text become those tokens.
+    A NULL or empty text has no tokens. Strings of special tokens in a text become those tokens. With ``with_text``, also
+    the text that the ids decode to (``decoded``), without a second pass.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(path or default_path()))
+    shared = _vocabulary(docs, path)
 
     def make():
-        # Kept with the broadcast tables, so that later tasks of the same worker know the words already.
-        encoder = vars(shared.value).setdefault("encoder", Encoder(shared.value))
-        return lambda texts: [(np.fromiter(encoder.encode(t or ""), "i4"),) for t in texts]
+        encoder = _encoder(shared)
+
+        def code(texts):
+            for ids in encoder.encode(t or "" for t in texts):
+                yield (ids, "".join(decode(shared.value, ids.tolist()))) if with_text else (ids,)
+        return code
 
-    return map_texts(docs, keep, F.col("text"), "ids array<int>", make)
+    return map_texts(docs, keep, F.col("text"), "ids array<int>" + ", decoded string" * with_text, make)
 
 
 def decoded(tokens: DataFrame, keep: Column, path: str | None = None) -> DataFrame:
     """``doc`` (``keep``) and the ``text`` that ``ids`` stand for, for every row of ``tokens``; NULL ids give ''."""
-    shared = tokens.sparkSession.sparkContext.broadcast(Vocabulary(path or default_path()))
+    shared = _vocabulary(tokens, path)
 
     def make():
         return lambda rows: [("".join(decode(shared.value, ids or [])),) for ids in rows]

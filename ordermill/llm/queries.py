@@ -74,11 +74,10 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
-    tokens = bpe.encoded(_table(spark, data_dir, "documents"), F.col("doc_id"))
-    texts = bpe.decoded(tokens, F.struct(F.col("doc").alias("doc_id"), "ids"))
-    ids = F.array_join(F.col("doc.ids").cast("array<string>"), " ")
-    return texts.select("doc.doc_id", F.array_size("doc.ids").cast("long").alias("n_tokens"),
-                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    tokens = bpe.encoded(_table(spark, data_dir, "documents"), F.col("doc_id"), with_text=True)
+    return tokens.select(F.col("doc").alias("doc_id"), F.array_size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:

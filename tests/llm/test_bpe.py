@@ -29,8 +29,9 @@ def made_up_texts():
 def test_ids_equal_the_library(files):
     vocabulary, library = files
     encoder = bpe.Encoder(vocabulary)
-    for text in ODD + made_up_texts():
-        ids = list(encoder.encode(text))
+    texts = ODD + made_up_texts()
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        ids = ids.tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids
         assert "".join(bpe.decode(vocabulary, ids)) == library.decode(ids, skip_special_tokens=False)
 
