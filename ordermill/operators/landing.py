@@ -290,14 +290,20 @@ def _changed_keys(before: DataFrame, after: DataFrame, table: TableSpec, touched
     return both.where(~F.col("_b").eqNullSafe(F.col("_a")))
 
 
-def changed_order_dates(before: DataFrame, after: DataFrame, records: DataFrame) -> DataFrame:
-    """Order dates (NULL one of them) that an order of ``records`` had before or has after the merge, if its row changed."""
+def changed_order_values(before: DataFrame, after: DataFrame, records: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` (NULL one of them) that an order of ``records`` had before or has after the merge, if its row
+    changed."""
     touched = records.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     changes = _changed_keys(before, after, ORDERS, touched)
-    value = f"kv{ORDERS.non_key_columns.index('order_date')}"
-    old, new = (changes.where(F.col(side).isNotNull()).select(F.col(f"{side}.{value}").alias("order_date"))
-                for side in ("_b", "_a"))
-    return old.unionByName(new).select(utc_date("order_date").alias("order_date")).distinct()
+    value = f"kv{ORDERS.non_key_columns.index(column)}"
+    old, new = (changes.where(F.col(side).isNotNull()).select(F.col(f"{side}.{value}").alias(column)) for side in ("_b", "_a"))
+    return old.unionByName(new).distinct()
+
+
+def changed_order_dates(before: DataFrame, after: DataFrame, records: DataFrame) -> DataFrame:
+    """Order dates (NULL one of them) that an order of ``records`` had before or has after the merge, if its row changed."""
+    times = changed_order_values(before, after, records, "order_date")
+    return times.select(utc_date("order_date").alias("order_date")).distinct()
 
 
 def dates_to_rebuild(orders_before: DataFrame, orders_after: DataFrame, payments_before: DataFrame,

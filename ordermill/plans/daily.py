@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import alerts, cleaning, marts
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
 from ordermill.operators.runlog import DAILY_TASKS, tasks_to_rerun
-from ordermill.plans.incremental import write_partitioned
+from ordermill.plans.incremental import read_partitioned, write_partitioned
 from ordermill.sources.raw import read_csv_as_strings, read_raw, read_raw_csv, read_table, read_written
 from ordermill.sources.sinks import write_table
 from ordermill.tables import ALL_SPECS, EMPLOYEES, TableSpec
@@ -30,6 +30,18 @@ RUN_LOG_SCHEMA = ("run_id long, run_date date, stage string, table_name string,
 
 # The output table each task writes (the alert task's output is the reminder outbox).
 OUTPUT_NAMES = {"delayed_payments": "reminder_outbox"}
+# Zone folder and table name of each task's output.
+ZONES = {1: "processed", 2: "curated", 3: "alerts"}
+OUTPUTS = {name: (ZONES[order], OUTPUT_NAMES.get(name, name)) for order, _, name in DAILY_TASKS}
+
+
+def latest_unfinished_tasks(spark: SparkSession, log: DataFrame) -> tuple[_dt.date | None, list[str]]:
+    """The latest run date in ``log`` with tasks still to run, and those tasks in the order to run them."""
+    for row in log.select("run_date").distinct().orderBy(F.desc("run_date")).toLocalIterator():
+        todo = {r.table_name for r in tasks_to_rerun(spark, log, row.run_date).collect()}
+        if todo:
+            return row.run_date, [name for _, _, name in DAILY_TASKS if name in todo]
+    return None, []
 
 
 @dataclass
@@ -68,35 +80,39 @@ class DailyRun:
     def log_path(self) -> str:
         return f"{self.root.rstrip('/')}/run_log"
 
-    def _log(self) -> DataFrame:
+    def log(self) -> DataFrame:
         return read_written(self.spark, self.log_path, RUN_LOG_SCHEMA)
 
     def _processed(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path("processed", name))
 
+    def output(self, table_name: str) -> DataFrame:
+        """The stored table of one task."""
+        path, df, kind = self._task(table_name)
+        return read_partitioned(self.spark, path, df.schema) if kind == "partitioned" else self.spark.read.parquet(path)
+
+    def output_path(self, table_name: str) -> str:
+        return self._path(*OUTPUTS[table_name])
+
     def _task(self, table_name: str) -> tuple[str, DataFrame, str]:
         """(output path, DataFrame, write kind) of one task."""
+        if table_name not in OUTPUTS:
+            raise ValueError(f"unknown task {table_name!r}")
+        path = self.output_path(table_name)
         for spec in ALL_SPECS:
             if spec.name == table_name:
-                return (self._path("processed", spec.name),
-                        cleaning.clean(self._raw(spec), spec), "table")
+                return path, cleaning.clean(self._raw(spec), spec), "table"
+        orders = self._processed("orders")
         if table_name == "customer_orders_summary":
-            return (self._path("curated", table_name),
-                    marts.customer_orders_summary(self._processed("orders"), self.as_of), "table")
+            return path, marts.customer_orders_summary(orders, self.as_of), "table"
+        customers = self._processed("customers")
         if table_name == "order_facts":
-            return (self._path("curated", table_name),
-                    marts.order_facts(self._processed("order_items"), self._processed("orders"),
-                                      self._processed("customers")), "partitioned")
+            return path, marts.order_facts(self._processed("order_items"), orders, customers), "partitioned"
+        payments = self._processed("payments")
         if table_name == "daily_sales_aggregates":
-            return (self._path("curated", table_name),
-                    marts.daily_sales_aggregates(self._processed("orders"), self._processed("customers"),
-                                                 self._processed("payments")), "partitioned")
-        if table_name == "delayed_payments":
-            late = alerts.payment_alerts(self._processed("orders"), self._processed("payments"),
-                                         self._processed("customers"))
-            return (self._path("alerts", "reminder_outbox"),
-                    alerts.reminder_outbox(late, self.pay_url, self._sent_reminders()), "table")
-        raise ValueError(f"unknown task {table_name!r}")
+            return path, marts.daily_sales_aggregates(orders, customers, payments), "partitioned"
+        late = alerts.payment_alerts(orders, payments, customers)
+        return path, alerts.reminder_outbox(late, self.pay_url, self._sent_reminders()), "table"
 
     def _record(self, stage: str, table_name: str, attempt: int, status: str, started, rows=None, error=None,
                 output=None) -> None:
@@ -110,28 +126,32 @@ class DailyRun:
         return (n or 0) + 1
 
     def pending_tasks(self) -> list[tuple[int, str, str]]:
-        log = self._log()
+        log = self.log()
         if log.isEmpty():
             return list(DAILY_TASKS)
         todo = {(r["stage"], r["table_name"]) for r in tasks_to_rerun(self.spark, log, self.run_date).collect()}
         return [t for t in DAILY_TASKS if (t[1], t[2]) in todo]
 
+    def write(self, table_name: str) -> DataFrame:
+        """Write one task's output, without a log entry, and return it read back."""
+        path, df, kind = self._task(table_name)
+        if kind == "partitioned":
+            write_partitioned(df, path)
+            return read_partitioned(self.spark, path, df.schema)
+        write_table(df, path)
+        return self.spark.read.parquet(path)
+
     def _attempt(self, stage: str, table_name: str) -> Exception | None:
         """Write one task's output and log the outcome; returns the error of a failed attempt."""
-        attempt = self._attempt_of(self._log(), stage, table_name)
+        attempt = self._attempt_of(self.log(), stage, table_name)
         started = _dt.datetime.now(_dt.timezone.utc)
         try:
-            path, df, kind = self._task(table_name)
-            if kind == "partitioned":
-                write_partitioned(df, path)
-            else:
-                write_table(df, path)
-            rows = self.spark.read.parquet(path).count()
+            rows = self.write(table_name).count()
         except Exception as exc:
             self._record(stage, table_name, attempt, "failed", started,
                          error="".join(traceback.format_exception(exc)))
             return exc
-        self._record(stage, table_name, attempt, "success", started, rows=rows, output=path)
+        self._record(stage, table_name, attempt, "success", started, rows=rows, output=self.output_path(table_name))
         return None
 
     def run_task(self, table_name: str) -> DataFrame:
@@ -147,7 +167,12 @@ class DailyRun:
         self.write_notices()
         if error:
             raise error
-        return self.spark.read.parquet(self._task(table_name)[0])
+        return self.output(table_name)
+
+    def run_unfinished(self) -> None:
+        """Run each task that the log lists as unfinished for this run date singly; other tables stay untouched."""
+        for _, _, table_name in self.pending_tasks():
+            self.run_task(table_name)
 
     def run(self) -> DataFrame:
         """Run the pending tasks stage by stage; returns (table_name, rows_written) of every task's output.
@@ -166,7 +191,7 @@ class DailyRun:
 
     def outcomes(self) -> DataFrame:
         """Row counts of the latest successful attempt of each task of this run date."""
-        log = self._log()
+        log = self.log()
         latest = (log.where((F.col("run_date") == F.lit(self.run_date)) & (F.col("status") == "success"))
                   .groupBy("table_name").agg(F.max(F.struct("attempt", "started_at", "rows_written")).alias("_l")))
         names = F.col("table_name")
@@ -177,7 +202,7 @@ class DailyRun:
     def notices(self) -> DataFrame:
         """Run notices for this run date's finished attempts, to the staff recipients of the raw employee file."""
         recipients = alerts.notification_recipients(self._raw(EMPLOYEES))
-        return alerts.run_notices(self._log().where(F.col("run_date") == F.lit(self.run_date)), recipients)
+        return alerts.run_notices(self.log().where(F.col("run_date") == F.lit(self.run_date)), recipients)
 
     def write_notices(self) -> None:
         write_table(self.notices(), f"{self.root.rstrip('/')}/notices/run_date={self.run_date.isoformat()}")

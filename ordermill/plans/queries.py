@@ -19,7 +19,7 @@ from ordermill.operators import (alerts, baskets, behaviour, cleaning, customers
 from ordermill.plans.daily import DailyRun
 from ordermill.sources import sinks
 from ordermill.streaming import landing as streams
-from ordermill.plans import incremental, merges
+from ordermill.plans import incremental, merges, updates
 from ordermill.session import new_run_dir, stored
 from ordermill.sources.raw import read_raw, read_table
 from ordermill.tables import ALL_SPECS, CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
@@ -299,12 +299,12 @@ def refresh_daily_sales_partitions(spark: SparkSession, data_dir: str) -> DataFr
     s = _merge_states(spark, data_dir)
     cust = processed(spark, data_dir, CUSTOMERS)
     path = new_run_dir(spark, "daily_sales") + "/daily_sales_aggregates"
-    incremental.write_partitioned(
-        marts.daily_sales_aggregates(s["orders_before"], cust, s["payments_before"]), path)
+    sales = marts.daily_sales_aggregates(s["orders_before"], cust, s["payments_before"])
+    incremental.write_partitioned(sales, path)
     dates = landing.dates_to_rebuild(s["orders_before"], s["orders_after"], s["payments_before"],
                                      s["payments_after"], s["new_orders"], s["new_payments"])
     incremental.refresh_daily_sales(spark, path, dates, s["orders_after"], cust, s["payments_after"])
-    return spark.read.parquet(path).select(*marts.DAILY_SALES_COLUMNS)
+    return incremental.read_partitioned(spark, path, sales.schema)
 
 
 def order_facts_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,7 +501,7 @@ def partitioned_round_trip_order_facts(spark: SparkSession, data_dir: str) -> Da
     facts = _facts(spark, data_dir)
     path = new_run_dir(spark, "facts_export") + "/order_facts"
     incremental.write_partitioned(facts, path)
-    return spark.read.parquet(path).select(*facts.columns)
+    return incremental.read_partitioned(spark, path, facts.schema)
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,6 +510,14 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyRun(spark, data_dir, root, RUN_DATE, RUN_DATE, PAY_URL).run()
 
 
+def incremental_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed tables and marts brought up to date with all landed files: rows of each table before and after."""
+    run = DailyRun(spark, data_dir, new_run_dir(spark, "updated_run"), RUN_DATE, RUN_DATE, PAY_URL)
+    for table_name in ("customers", "order_items", *updates.UPDATED):
+        run.write(table_name)
+    return updates.LandedFiles(run).apply(_lines(spark, data_dir))
+
+
 # --- streaming ingestion of landed files --------------------------------------------------------------------------
 
 def _landing_source(data_dir: str) -> str:

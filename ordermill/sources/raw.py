@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.sources.sinks import read_csv
 from ordermill.tables import TableSpec, spec as find_spec
 
 
@@ -47,20 +48,15 @@ def read_raw(spark: SparkSession, root: str, table: TableSpec | str) -> DataFram
     return bind_by_position(read_table(spark, root, table.raw_name), table)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: TableSpec | str) -> DataFrame:
-    """A headed CSV file or folder, typed by the declared schema, columns bound by position; quotes are doubled."""
+def read_raw_csv(spark: SparkSession, path: str, table: TableSpec | str, line_breaks: bool = True) -> DataFrame:
+    """A headed CSV file or folder, typed by the declared schema, columns bound by position. See :func:`read_csv`."""
     table = find_spec(table) if isinstance(table, str) else table
-    return (spark.read.schema(table.schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("enforceSchema", True)
-            .option("escape", '"')
-            .csv(path))
+    return read_csv(spark, path, table.schema, line_breaks)
 
 
 def read_csv_as_strings(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV file with every column as a string and names from the header."""
-    return spark.read.option("header", True).csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
 
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:

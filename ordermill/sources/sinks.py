@@ -6,6 +6,7 @@ Every write replaces its target in full (``overwrite``), so rerunning a task aft
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamp text format of CSV exports.
@@ -13,7 +14,7 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # CSV options that keep text exactly: outer spaces are not trimmed, NULL is an empty field and an empty string
 # is a quoted empty field, quotes are escaped, and fields may span lines.
-_CSV_TEXT_OPTIONS = {
+CSV_TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -25,6 +26,9 @@ _CSV_TEXT_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# What a quoted empty field is read as at first, to tell it from NULL: a code point that no text may contain.
+_EMPTY = "\uffff"
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a Parquet table."""
@@ -33,10 +37,16 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, comma-separated, timestamps as ``yyyy-MM-dd HH:mm:ss``, text kept byte for byte."""
-    df.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).option("quoteAll", "false").csv(path)
+
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Read back what :func:`write_csv` wrote, with a declared schema; columns are bound by position.
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, with a declared schema."""
-    return (spark.read.schema(schema).options(**_CSV_TEXT_OPTIONS).option("multiLine", "true")
-            .option("mode", "PERMISSIVE").csv(path))
+    An empty field is NULL, a quoted empty one is empty text. Fields may hold line breaks, so one task reads each file;
+    pass ``line_breaks=False`` for files without such fields to have large ones split.
+    """
+    rows = (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("emptyValue", _EMPTY)
+            .option("multiLine", line_breaks).option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
+    return rows.select(*[F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+                         if f.dataType == T.StringType() else f.name for f in schema])

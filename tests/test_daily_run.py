@@ -8,9 +8,9 @@ import pytest
 from compare import rows_of_spark, same_rows
 from ordermill.operators import cleaning, marts
 from ordermill.plans.daily import DailyRun
-from ordermill.sources.raw import read_raw
+from ordermill.sources.raw import read_raw, read_table
 from ordermill.sources.sinks import write_csv
-from ordermill.tables import EMPLOYEES, ORDERS
+from ordermill.tables import ALL_SPECS, EMPLOYEES, ORDERS
 
 RUN_DATE = dt.date(2025, 12, 31)
 PAY_URL = "https://pay.example.com/orders"
@@ -71,3 +71,16 @@ def test_single_tasks_from_csv(spark, small_dir, tmp_path):
     assert notices.select("run_id").distinct().count() == 3
     with pytest.raises(ValueError, match="unknown task"):
         run.run_task("nothing")
+
+
+def test_first_day_without_orders(spark, small_dir, tmp_path):
+    raw = str(tmp_path / "raw")
+    for spec in ALL_SPECS:
+        table = read_raw(spark, small_dir, spec)
+        (table.limit(0) if spec is ORDERS else table).write.parquet(f"{raw}/{spec.raw_name}.parquet")
+    read_table(spark, small_dir, "sent_reminders").write.parquet(f"{raw}/sent_reminders.parquet")
+    run = DailyRun(spark, raw, str(tmp_path / "zones"), RUN_DATE, RUN_DATE, PAY_URL)
+    counts = {r.table_name: r.rows_written for r in run.run().collect()}
+    assert len(counts) == 9 and counts["customers"] > 0
+    assert not any(counts[name] for name in ("orders", "order_facts", "daily_sales_aggregates", "reminder_outbox"))
+    assert run.output("order_facts").columns[0] == "order_date"

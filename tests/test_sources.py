@@ -8,6 +8,7 @@ from ordermill.operators import quality
 from ordermill.plans import queries as q
 from ordermill.plans.incremental import write_partitioned
 from ordermill.sources.raw import read_csv_as_strings, read_raw_csv
+from ordermill.sources.sinks import write_csv
 from ordermill.tables import CUSTOMERS
 
 
@@ -70,3 +71,13 @@ def test_full_rebuild_replaces_and_refresh_keeps_other_partitions(spark, tmp_pat
     write_partitioned(second, out, only_present=True)
     assert {f: os.stat(os.path.join(kept, f)).st_mtime_ns for f in os.listdir(kept)} == before
     assert sorted(r["x"] for r in spark.read.parquet(out).collect()) == [1, 3]
+
+
+def test_csv_keeps_every_value(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\r", "\n", " lead", "trail ", "", "  ", None, 'q"uo"te', '"', '""', "a,b", "back\\slash", '\\"', "#c",
+             "0012", "NaN", "null", "é漢👩", "\t", "'"]
+    rows = [(text, str(i), text, dt.date(2025, 1, 1 + i) if i % 3 else None, text, None) for i, text in enumerate(texts)]
+    given = spark.createDataFrame(rows + [(None,) * 6], CUSTOMERS.schema)
+    write_csv(given, str(tmp_path / "customers.csv"))
+    back = read_raw_csv(spark, str(tmp_path / "customers.csv"), CUSTOMERS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, given.collect()), key=str)
