@@ -8,6 +8,9 @@ touch all three, so a line within two edits holds one segment unchanged, shifted
 that allows one edit has two segments. Segments are indexed by length, number and content, and each line probes the index
 with the few substrings that can match a segment of a line as long as itself or up to two characters shorter. Lines that
 meet are compared by a small signature in the join, and what passes is verified with a banded edit distance.
+
+A line only needs one earlier line to go. So each is first compared with the earliest line under each of its keys, which
+settles most lines of a large group of near copies; only the others are compared with every line they meet.
 Everything is joins and aggregates of Spark's own expressions.
 """
 
@@ -18,7 +21,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.components import connected_components
 from ordermill.session import respread, stored
 
 EDITS = 2
@@ -87,27 +89,47 @@ def meeting_lines(lines: DataFrame, edits: int = EDITS, passes: int = PASSES) ->
     return reduce(DataFrame.union, found).distinct()
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(a, b) ids of different lines within ``edits`` edits, fewer if the shorter line b allows fewer.
+def _close(pairs: DataFrame, edits: int) -> DataFrame:
+    """(id, other) of pairs whose ``other`` line stands earlier and may be within reach, by their :func:`pair_bits`.
+
+    One edit changes at most four pairs of characters, so no true match is lost.
+    """
+    allowed = allowed_edits(F.least("length", "other.length"), edits)
+    return (pairs.where((F.col("other.first") < F.col("first")) & (F.col("other.id") != F.col("id")))
+            .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits"))) <= 4 * allowed)
+            .select("id", F.col("other.id").alias("other")))
+
+
+def _verified(pairs: DataFrame, near: DataFrame, edits: int) -> DataFrame:
+    """Ids of the lines in ``pairs`` that are truly within reach of an earlier one."""
+    pairs = stored(pairs.distinct(), "met")
+    texts = near.select("id", "line")
+    distance = F.levenshtein("line", "other_line", edits)
+    return (pairs.join(texts, "id").join(texts.toDF("other", "other_line"), "other")
+            .where(distance.between(0, allowed_edits(F.least(F.length("line"), F.length("other_line")), edits)))
+            .select("id").distinct())
 
-    ``lines`` has ``id, line``, each line once. See :func:`allowed_edits`.
 
-    Most lines share no key with any other and leave first. Lines that meet in the index are compared by their
-    :func:`pair_bits` inside the join: one edit changes at most four pairs, so no true match is lost.
+def lines_near_earlier_ones(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``id`` of every line within ``edits`` edits of an earlier one, fewer if the shorter of the two allows fewer.
+
+    ``lines`` has ``id, line, first``, each line once; ``first`` says where it stands first. See :func:`allowed_edits`.
     """
-    sized = lines.select("id", "line", F.length("line").alias("length")).where(F.col("length") >= CHARS_PER_EDIT)
+    sized = lines.select("id", "line", "first", F.length("line").alias("length")).where(F.col("length") >= CHARS_PER_EDIT)
     near = stored(sized.join(meeting_lines(sized, edits), "id", "left_semi").withColumn("bits", pair_bits()), "near_lines")
-    index = line_keys(near, edits).select("key", F.col("id").alias("b"), F.col("length").alias("b_length"),
-                                          F.col("bits").alias("b_bits"))
-    probes = line_keys(near, edits, True).select("key", F.col("id").alias("a"), F.col("length").alias("a_length"),
-                                                 F.col("bits").alias("a_bits"))
-    met = (probes.join(index, "key").where((F.col("a_length") > F.col("b_length")) | (F.col("a") > F.col("b")))
-           .where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * allowed_edits(F.col("b_length"), edits))
-           .where("a != b").select("a", "b").distinct())
-    met = stored(met, "met")
-    texts = near.select("id", "line")
-    return (met.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-            .where(F.levenshtein("a_line", "b_line", edits).between(0, allowed_edits(F.length("b_line"), edits))).select("a", "b"))
+    other = F.struct("first", "id", "length", "bits").alias("other")
+
+    def keys(rows: DataFrame, probing: bool) -> DataFrame:
+        return line_keys(rows, edits, probing).select("key", "id", "length", "bits", "first")
+
+    def earliest(probing: bool) -> DataFrame:
+        return respread(keys(near, probing).select("key", other).groupBy("key").agg(F.min("other").alias("other")))
+
+    met = [keys(near, mine).join(earliest(not mine), "key") for mine in (False, True)]
+    settled = stored(_verified(_close(met[0].union(met[1]), edits), near, edits), "settled_lines")
+    open_ = stored(near.join(settled, "id", "left_anti"), "open_lines")
+    met = [keys(open_, mine).join(keys(near, not mine).select("key", other), "key") for mine in (False, True)]
+    return settled.union(_verified(_close(met[0].union(met[1]), edits), near, edits))
 
 
 def _row_key() -> Column:
@@ -117,20 +139,21 @@ def _row_key() -> Column:
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``row_key`` and ``gone``: numbers (from 0) of its lines that repeat an earlier line.
 
-    Lines are alike if a chain of steps of at most ``edits`` edits joins them, with one edit at most for every
-    CHARS_PER_EDIT characters of the shorter line; lines of fewer characters are alike only if equal. The first of them in
-    order of doc_id (NULL last) and line number stays. Blank lines are never removed.
+    A line goes if an equal line, or one within the allowed edits, stands earlier in order of doc_id (NULL last) and line
+    number. Lines are judged on the input: an earlier line counts whether or not it goes itself. Blank lines are never
+    removed.
     """
     lines = (docs.select("doc_id", _row_key().alias("row_key"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
              .where(F.trim("line") != "").withColumn("id", F.xxhash64("line")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "number")
     places = stored(lines.select("id", place.alias("place")), "line_places")
-    distinct = stored(lines.select("id", "line").dropDuplicates(["id"]), "lines")
-    groups = stored(connected_components(similar_lines(distinct, edits)), "line_groups")
-    named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").select(F.coalesce("component", "id").alias("id"), "place")
-    named = stored(named, "named_lines")
-    first = respread(named.groupBy("id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    return (named.join(first, "id").where("place != first").select("place.*")
+    firsts = places.groupBy("id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    distinct = stored(lines.select("id", "line").dropDuplicates(["id"]).join(firsts, "id"), "lines")
+    near = stored(lines_near_earlier_ones(distinct, edits), "near_copies")
+    # Of these lines nothing stays; of others that stand more than once, the first.
+    partly = distinct.where("n > 1").join(near, "id", "left_anti").select("id", "first")
+    known = respread(partly.union(near.select("id", F.lit(None).cast(partly.schema["first"].dataType))))
+    return (places.join(known, "id").where(F.col("first").isNull() | (F.col("place") != F.col("first"))).select("place.*")
             .groupBy("row_key").agg(F.collect_set("number").alias("gone")))
 
 

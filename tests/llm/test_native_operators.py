@@ -128,11 +128,33 @@ def test_similar_lines(spark):
                 line[at:at + rnd.randrange(2)] = rnd.choice(["", "é", "a"])
             lines.add("".join(line))
     lines = sorted(lines)
-    found = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
-    expected = {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i])
-                if edits(a, b) <= min(2, min(len(a), len(b)) // 12)}
-    assert any(len(lines[i]) < 24 for i, _ in expected)
-    assert {(max(r), min(r)) for r in found} == expected and len(found) == len(expected)
+    places = rnd.sample(range(len(lines)), len(lines))
+    rows = spark.createDataFrame(list(zip(range(len(lines)), lines, places)), "id long, line string, first int")
+    found = [r.id for r in line_dedup.lines_near_earlier_ones(rows).collect()]
+    pairs = [(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i])
+             if edits(a, b) <= min(2, min(len(a), len(b)) // 12)]
+    expected = {i if places[i] > places[j] else j for i, j in pairs}
+    assert any(len(lines[i]) < 24 for i in expected) and len(expected) < len({i for pair in pairs for i in pair})
+    assert sorted(found) == sorted(expected)
+
+
+def test_lines_go_only_for_earlier_ones(documents):
+    """Every line against every earlier one; among them a chain whose ends are four edits apart."""
+    import random
+    rnd = random.Random(4)
+    base = "reading 1000 of the northern meter"
+    rows = [(1, base), (2, base.replace("1000", "2222")), (3, base.replace("1000", "2200"))]
+    rows += [(10 + i, "\n".join("".join(c if rnd.random() > 0.06 else "x" for c in base) for _ in range(4))) for i in range(15)]
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    earlier = []
+    for doc_id, text in rows:
+        stays = []
+        for line in text.split("\n"):
+            if all(edits(line, other) > 2 for other in earlier):
+                stays.append(line)
+            earlier.append(line)
+        assert left[doc_id] == "\n".join(stays), doc_id
+    assert left[2] == rows[1][1] and left[3] == ""
 
 
 def test_repeated_lines_go(documents):
