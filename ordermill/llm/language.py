@@ -17,19 +17,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import map_texts, unpacked
+from ordermill.llm.batches import map_texts
+from ordermill.session import stored
 
 WINDOW = 256
 WIDTHS = (2, 4, 6)
 FILTERS = 8
-# The training sample: so many documents of each language, and at most so many characters of each.
+# The training sample: so many documents of each language and in all, and at most so many pieces of each text, of so many
+# characters, spread evenly from its beginning to its end.
 SAMPLE_PER_LANGUAGE = 500
-SAMPLE_CHARS = 4096
+SAMPLE_DOCUMENTS = 20_000
+SAMPLE_PIECES, PIECE_CHARS = 16, 256
 STEPS, BATCH, RATE = 500, 128, 0.01
 # Windows read at once; their filter responses take about 2 MB.
 CHUNK = 512
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 GAP = re.compile(r"\s+")
 
 
@@ -105,6 +107,11 @@ class ByteNetwork:
         return self
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions, exponents and Roman numerals are not."""
+    return any(map(str.isalpha, text))
+
+
 def as_bytes(text: str) -> bytes:
     """Lower case, single spaces, UTF-8, framed by spaces so that word ends show."""
     return (" " + GAP.sub(" ", text.lower().strip()) + " ").encode("utf-8", "replace")
@@ -112,7 +119,7 @@ def as_bytes(text: str) -> bytes:
 
 def predict(network: ByteNetwork, pairs: list[np.ndarray], texts: list[str | None]) -> list[tuple[str, float]]:
     """(language, mean probability) of each text; ``und`` and 0 for texts without a letter."""
-    known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+    known = [i for i, t in enumerate(texts) if t and has_letter(t)]
     result = [(UNKNOWN, 0.0)] * len(texts)
     if not known or not network.languages:
         return result
@@ -137,20 +144,31 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def spread_pieces() -> Column:
+    """``text``, or pieces from all over it if it is longer than the sample takes."""
+    last = F.length("text") - PIECE_CHARS
+    piece = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), lambda i: F.substring(
+        "text", (F.floor(last * i / (SAMPLE_PIECES - 1)) + 1).cast("int"), F.lit(PIECE_CHARS)))
+    return F.when(F.length("text") <= SAMPLE_PIECES * PIECE_CHARS, F.col("text")).otherwise(F.array_join(piece, " "))
+
+
 def trained(docs: DataFrame) -> ByteNetwork:
     """A network for the non-NULL values of ``lang``, from a sample of documents that are not held out."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
+    usable = docs.where(F.col("lang").isNotNull() & ~held_out() & (F.length("text") > 0))
+    sizes = stored(usable.groupBy("lang").count(), "languages")
+    most = max(1, min(SAMPLE_PER_LANGUAGE, SAMPLE_DOCUMENTS // max(sizes.count(), 1)))
 
     def sample(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE).drop("place")
-
-    usable = docs.where(F.col("lang").isNotNull() & ~held_out() & (F.length("text") > 0))
-    # Choose by id first, so that only the chosen documents' texts are moved; repeated ids are thinned again.
-    chosen = F.broadcast(sample(usable.select("doc_id", "lang")).distinct())
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    rows = sample(usable.select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
-                  .join(chosen, ["doc_id", "lang"], "left_semi")).collect()
-    rows = sorted((r.lang, r.doc_id if r.doc_id is not None else -1, r.text) for r in rows if LETTER.search(r.text))
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+
+    # Thin each language to a few times its share by a hash of the ids, so that no task ranks a whole language. Only the
+    # chosen documents' texts are moved; repeated ids are thinned again.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(2 ** 31)) / 2 ** 31
+    few = usable.join(sizes, "lang").where(draw * F.col("count") < 4 * most).select("doc_id", "lang")
+    chosen = F.broadcast(sample(few).distinct())
+    rows = sample(usable.join(chosen, ["doc_id", "lang"], "left_semi").select("doc_id", "lang", spread_pieces().alias("text"))).collect()
+    rows = sorted((r.lang, r.doc_id if r.doc_id is not None else -1, r.text) for r in rows if has_letter(r.text))
     languages = sorted({r[0] for r in rows})
     network = ByteNetwork(languages)
     if len(languages) > 1:
@@ -181,5 +199,9 @@ def predicted(docs: DataFrame) -> DataFrame:
 
 
 def identified_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, unchanged; those found to be ``und`` go."""
-    return unpacked(with_language(docs, F.struct("*")).where(F.col("lang_pred") != UNKNOWN))
+    """The rows of ``docs`` whose text is in some language; those found to be ``und`` go.
+
+    Where ``lang`` is NULL, the predicted language takes its place. All else is unchanged.
+    """
+    rows = with_language(docs, F.struct("*")).where(F.col("lang_pred") != UNKNOWN)
+    return rows.select(*[F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -138,6 +138,15 @@ def test_languages(documents):
     assert language.predicted(documents([])).count() == 0
 
 
+def test_signs_are_no_language(documents):
+    rows = [(i, "der hund und die katze" if i % 2 else "the dog and the cat", "a", "de" if i % 2 else "en") for i in range(40)]
+    signs = [(100, "½ ²", "a", "en"), (101, "Ⅷ 12_3", "a", "en"), (102, "the dog and the cat", "a", None)]
+    got = {r.doc_id: r for r in language.predicted(documents(rows + signs)).collect()}
+    assert got[100].lang_pred == got[101].lang_pred == "und" and got[100].score == 0
+    left = {r.doc_id: r.lang for r in language.identified_documents(documents(rows + signs)).collect()}
+    assert len(left) == 41 and left[102] == "en"
+
+
 def test_grades(spark, documents):
     rnd = random.Random(9)
     # made up for the test: "vile" marks toxic texts, a word said over and over a poor one
