@@ -172,13 +172,13 @@ SELECT f.*, CASE WHEN pay.n IS NULL THEN 0 ELSE pay.s END AS paid_amount, coales
        pay.mx AS last_payment_date
 FROM facts f LEFT JOIN pay ON f.order_id = pay.order_id"""
 
-_SALES_ROWS_CTE = """,
+SALES_ROWS_CTE = """,
 j AS (
   SELECT CAST(o.order_date AS DATE) AS order_date, c.region, o.channel, o.order_id, o.customer_id, o.total_amount,
          p.payment_method
   FROM p_orders o JOIN p_customers c ON o.customer_id = c.customer_id JOIN p_payments p ON o.order_id = p.order_id)"""
 
-DAILY_SALES_AGGREGATES_SQL = PROCESSED_TABLES_SQL + _SALES_ROWS_CTE + """,
+DAILY_SALES_AGGREGATES_SQL = PROCESSED_TABLES_SQL + SALES_ROWS_CTE + """,
 m AS (SELECT order_date, region, channel, sum(total_amount) AS total_sales, count(DISTINCT order_id) AS order_count,
              count(DISTINCT customer_id) AS unique_customers FROM j GROUP BY ALL),
 pm AS (SELECT order_date, region, channel, payment_method,
@@ -189,7 +189,7 @@ SELECT m.order_date, m.region, m.channel, m.total_sales, m.order_count, m.unique
 FROM m JOIN pm ON m.order_date = pm.order_date AND m.region = pm.region AND m.channel = pm.channel
 WHERE pm.rk = 1"""
 
-DAILY_SALES_ONE_ROW_PER_GROUP_SQL = PROCESSED_TABLES_SQL + _SALES_ROWS_CTE + """,
+DAILY_SALES_ONE_ROW_PER_GROUP_SQL = PROCESSED_TABLES_SQL + SALES_ROWS_CTE + """,
 po AS (SELECT DISTINCT order_date, region, channel, order_id, customer_id, total_amount FROM j),
 m AS (SELECT order_date, region, channel, sum(total_amount) AS total_sales, count(*) AS order_count,
              count(DISTINCT customer_id) AS unique_customers FROM po GROUP BY ALL),

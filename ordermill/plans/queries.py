@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import lit_utc_timestamp
 from ordermill.operators import (alerts, baskets, behaviour, cleaning, customers, history, identity, landing, marts,
-                                 quality, reports, runlog, sketches, timeseries)
+                                 quality, reports, runlog, sketches, spans, timeseries)
 from ordermill.plans.daily import DailyRun
 from ordermill.sources import sinks
 from ordermill.streaming import landing as streams
-from ordermill.plans import incremental, merges, updates
+from ordermill.plans import incremental, layout, merges, updates
 from ordermill.session import new_run_dir, stored
 from ordermill.sources.raw import read_raw, read_table
 from ordermill.tables import ALL_SPECS, CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TableSpec
@@ -486,6 +486,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.customer_identity_clusters(processed(spark, data_dir, CUSTOMERS))
 
 
+def unique_customers_over_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different buyers of the last 1, 7 and 90 days and of all days so far, from a stored table of each day's buyers."""
+    buyers = spans.daily_buyers(processed(spark, data_dir, ORDERS), processed(spark, data_dir, CUSTOMERS),
+                                processed(spark, data_dir, PAYMENTS))
+    return spans.customers_over_spans(stored(buyers, "daily_buyers"))
+
+
 # --- storage round trips and the daily run ------------------------------------------------------------------------
 
 def csv_round_trip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,6 +511,13 @@ def partitioned_round_trip_order_facts(spark: SparkSession, data_dir: str) -> Da
     return incremental.read_partitioned(spark, path, facts.schema)
 
 
+def order_facts_two_filter_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts stored so that lookups by date or customer skip most files: the ranges that each file holds."""
+    path = new_run_dir(spark, "facts_layout") + "/order_facts"
+    layout.write_for_two_filters(stored(_facts(spark, data_dir), "order_facts"), path, "order_date", "customer_id")
+    return layout.file_ranges(spark.read.parquet(path), "order_date", "customer_id")
+
+
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run into a fresh zone folder: rows written per task output."""
     root = new_run_dir(spark, "daily_run")
