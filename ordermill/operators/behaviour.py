@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import as_date, lit_date, utc_date
 from ordermill.functions.quantiles import global_position, ntile_of_position
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
+from ordermill.session import respread
 
 
 def _dated(orders: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     starts = pos.groupBy("customer_id").agg(F.min("_pos").alias("_start"))
     prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col("customer_id").alias("_prev_customer"),
                       F.col("order_id").alias("_prev_order"), F.col("_day").alias("_prev_day"))
-    j = pos.join(starts, "customer_id", "inner").join(prev, "_pos", "left")
+    j = pos.join(respread(starts), "customer_id", "inner").join(prev, "_pos", "left")
     same = F.col("_prev_customer").eqNullSafe(F.col("customer_id"))
     return j.select(
         "customer_id", "order_id", "order_date",

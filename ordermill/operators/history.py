@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import utc_date
 from ordermill.functions.ordering import nulls_last_key
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
+from ordermill.session import respread
 
 TRACKED = ["full_name", "email", "phone", "region"]
 HISTORY_COLUMNS = ["customer_id", *TRACKED, "valid_from", "valid_to", "is_current", "version"]
@@ -100,7 +101,7 @@ def sales_by_historical_region(orders: DataFrame, history: DataFrame) -> DataFra
     h = history.select(F.col("customer_id").alias("_hc"), "region", "valid_from", "valid_to")
     cond = ((F.col("customer_id") == F.col("_hc")) & (F.col("valid_from") <= F.col("_d"))
             & (F.col("valid_to").isNull() | (F.col("_d") < F.col("valid_to"))))
-    j = o.join(h, cond, "left")
+    j = o.join(respread(h), cond, "left")
     return j.groupBy(F.trunc("_d", "month").alias("month"), "region").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("total_sales"))
 

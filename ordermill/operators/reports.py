@@ -14,6 +14,7 @@ from ordermill.functions.dates import as_date, lit_date, utc_date
 from ordermill.functions.quantiles import exact_percentiles
 from ordermill.operators.cleaning import PROCESSED_TABLES_SQL
 from ordermill.operators.marts import ORDER_FACTS_CTE_SQL
+from ordermill.session import respread
 
 # Order statuses reported in their own column; anything else non-NULL is 'other'.
 KNOWN_STATUSES = ["completed", "pending", "cancelled"]
@@ -49,7 +50,7 @@ def overdue_unpaid_orders(orders: DataFrame, payments: DataFrame, customers: Dat
             .where(F.col("days_overdue") > grace_days))
     unpaid = cand.join(payments.select("order_id").where(F.col("order_id").isNotNull()), "order_id", "left_anti")
     cust = customers.select("customer_id", "full_name", "email").where(F.col("customer_id").isNotNull())
-    return unpaid.join(cust, "customer_id", "left").select(
+    return unpaid.join(respread(cust), "customer_id", "left").select(
         "order_id", "customer_id", "order_date", "total_amount", "currency", "days_overdue", "full_name", "email")
 
 

@@ -85,7 +85,8 @@ def test_hot_customers_are_split(spark, sf_dir):
     try:
         for k, v in small.items():
             spark.conf.set(k, v)
-        for name in ("build_order_facts", "payment_alerts"):
+        for name in ("build_order_facts", "payment_alerts", "customer_order_gaps", "overdue_unpaid_orders", "rolling_7day_sales",
+                     "sales_by_historical_region", "approx_order_value_quantiles_by_region", "orphan_rows"):
             df = getattr(q, name)(spark, sf_dir)
             df.collect()
             assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), name
