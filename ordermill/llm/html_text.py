@@ -10,8 +10,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +45,14 @@ IMPLIED_ENDS = ({t: (frozenset(("p",)), CELLS | TABLE | frozenset(("button",)))
                    "td": (CELLS | {"caption"}, TABLE), "th": (CELLS | {"caption"}, TABLE)}
                 | {t: (CELLS | SECTIONS | {"tr", "caption"}, TABLE) for t in SECTIONS})
 HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+# Rules of a page's own style sheet that concern one tag, class or id. Rules for other media are left out.
+AT_RULE = re.compile(r"/\*.*?\*/|@[^{};]*(?:;|\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})", re.S)
+STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+SIMPLE = re.compile(r"[.#]?[A-Za-z_][\w-]*\Z")
+DISPLAY = re.compile(r"(?:^|;)\s*(?:display|visibility)\s*:", re.I)
+BUTTONS = {"submit": "Submit", "reset": "Reset", "button": ""}
+# Deeper lists are not indented further, and no cell spans more columns or rows.
+MOST_INDENT, MOST_SPAN = 20, 1000
 CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -51,6 +64,12 @@ def width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
+
+
 class Flow:
     """Lines of text under way, with the empty lines and indents due before the next word."""
 
@@ -84,7 +103,7 @@ class Flow:
             if self.gap and self.lines:
                 self.lines.append("")
             self.gap = False
-            self.parts.append("  " * max(self.indent - bool(self.marker), 0) + self.marker)
+            self.parts.append("  " * min(max(self.indent - bool(self.marker), 0), MOST_INDENT) + self.marker)
             self.marker = ""
         self.parts.append(piece)
 
@@ -129,7 +148,10 @@ class PageText(HTMLParser):
         self.hidden = self.exact = 0
         self.flows = [Flow()]
         self.lists: list[int | None] = []  # next number of each open ordered list
-        self.tables: list[list[list[list[str]]]] = []  # rows of cells of lines
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands among the open elements
+        self.tables: list[list[list[Cell]]] = []  # rows of cells
+        self.spans: list[tuple[int, int]] = []  # columns and rows of each open cell
+        self.hiding: set[str] = set()  # tags, .classes and #ids that the page's style sheet hides
         self.graphics: list[str] = []  # open drawings and formulas
         self.menus: list[Menu] = []
 
@@ -145,7 +167,8 @@ class PageText(HTMLParser):
         given = dict(attrs)
         if tag in ("option", "optgroup") and self.menus:
             self._close_implied(frozenset(("option", tag)), frozenset(("select",)))
-        hides = tag in UNSEEN or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
+        hides = (tag in UNSEEN or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
+                 or tag == "dialog" and "open" not in given or self._hidden_by_sheet(tag, given))
         if self.graphics:
             hides = (hides or tag in UNSEEN_IN[self.graphics[-1]] or given.get("display") == "none"
                      or given.get("visibility") in ("hidden", "collapse"))
@@ -155,6 +178,7 @@ class PageText(HTMLParser):
             menu.options.append((rank, not hides, given.get("label") or ""))
             hides = False  # a closed menu shows its option even if the opened one does not list it
         spaced = self._stands_apart(tag, given)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, hides))
         self.hidden += hides
         if self.hidden:
@@ -191,6 +215,7 @@ class PageText(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(Flow())
+            self.spans.append((span(given.get("colspan")), span(given.get("rowspan"), MOST_SPAN)))
         self.exact += tag in EXACT
 
     def _stands_apart(self, tag: str, given: dict) -> bool:
@@ -199,6 +224,21 @@ class PageText(HTMLParser):
             return False
         return tag in SPACED_IN[self.graphics[-1]] or self.open[-1][0] == "mfrac" or tag == "tspan" and "x" in given
 
+    def _hidden_by_sheet(self, tag: str, given: dict) -> bool:
+        if not self.hiding or tag in ("html", "body"):  # sheets hide whole pages only until they are loaded
+            return False
+        names = {tag, f"#{given.get('id')}", *(f".{name}" for name in (given.get("class") or "").split())}
+        return not names.isdisjoint(self.hiding)
+
+    def _read_sheet(self, sheet: str) -> None:
+        """Remember what simple rules hide; of several rules for the same elements, the last counts."""
+        for selectors, style in STYLE_RULE.findall(AT_RULE.sub("", sheet)):
+            names = {name for name in map(str.strip, selectors.split(",")) if SIMPLE.match(name)}
+            if HIDDEN_STYLE.search(style):
+                self.hiding |= names
+            elif DISPLAY.search(style):
+                self.hiding -= names
+
     def _field(self, lines: list[str]) -> None:
         """What a form field shows: within the line if it is one line, else in lines of its own."""
         flow = self.flows[-1]
@@ -216,35 +256,39 @@ class PageText(HTMLParser):
             flow.end_line(keep_empty=bool(flow.lines) and not flow.parts)
         elif tag == "hr":
             flow.end_block(True)
-        elif tag == "img" and given.get("alt") and "hidden" not in given:
+        elif "hidden" in given or HIDDEN_STYLE.search(given.get("style") or "") or self._hidden_by_sheet(tag, given):
+            return
+        elif tag == "img" and given.get("alt"):
             flow.text(given["alt"])
+        elif tag == "input" and (kind := (given.get("type") or "").lower()) in BUTTONS:
+            flow.text(f" {given.get('value') or BUTTONS[kind]} ")
 
     def _close_implied(self, ends: frozenset, within: frozenset) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            tag = self.open[i][0]
-            if tag in within:
-                break
-            if tag in ends:
-                while len(self.open) > i:
-                    self._close()
+        floor = self._last(within)
+        found = [places[bisect_right(places, floor)] for tag in ends if (places := self.places[tag]) and places[-1] > floor]
+        while found and len(self.open) > min(found):
+            self._close()
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element of ``tags`` stands, -1 if none is open."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                while len(self.open) > i:
-                    self._close()
-                return
-            if self.open[i][0] in CELLS and tag not in CELLS | SECTIONS | TABLE | {"tr"}:
-                return  # a stray end tag inside a cell does not end what is around the table
+        at = self._last((tag,))
+        if tag not in CELLS | SECTIONS | TABLE | {"tr"} and self._last(CELLS) > at:
+            return  # a stray end tag inside a cell does not end what is around the table
+        while at >= 0 and len(self.open) > at:
+            self._close()
 
     def _close(self) -> None:
         tag, hides = self.open.pop()
+        self.places[tag].pop()
         if self.hidden:
             self.hidden -= hides
             return
         if tag in CELLS and self.tables:
             cell = self.flows.pop().done()
-            self.tables[-1][-1].append(cell)
+            self.tables[-1][-1].append(Cell(cell, *self.spans.pop()))
             return
         self.exact -= tag in EXACT
         if tag == "textarea":
@@ -280,6 +324,8 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.cdata_elem == "textarea":
             data = unescape(data)
+        if self.cdata_elem == "style":
+            self._read_sheet(data)
         if not self.hidden:
             self.flows[-1].text(data, exact=bool(self.exact))
 
@@ -295,17 +341,59 @@ class PageText(HTMLParser):
         return "\n".join(self.flows[0].done())
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Text lines of a table: columns as wide as their widest line, two spaces between them."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max([widths.get(i, 0), *map(width, cell)])
+def span(given: str | None, zero: int = 1) -> int:
+    """A cell's number of columns or rows: 1 if it is not a number, and ``zero`` for 0."""
+    known = given and given.isascii() and given.isdigit()
+    return min(int(given[-9:]) or zero, MOST_SPAN) if known else 1
+
+
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """Each row's cells with their columns, past those that cells of earlier rows still take up."""
+    taken: list[tuple[int, int, int]] = []  # first column, column after the last, row after the last
+    result = []
+    for number, row in enumerate(rows):
+        taken = sorted(t for t in taken if t[2] > number)
+        column, found, waiting = 0, [], list(reversed(taken))
+        for cell in row:
+            while waiting and waiting[-1][0] <= column:
+                column = max(column, waiting.pop()[1])
+            found.append((column, cell))
+            if cell.rows > 1:
+                taken.append((column, column + cell.columns, number + cell.rows))
+            column += cell.columns
+        result.append(found)
+    return result
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Text lines of a table: columns as wide as their widest line, two spaces between them.
+
+    A cell over several columns begins at the first and only widens them if its text needs more than all of them.
+    """
+    table = placed(rows)
+    columns = sorted({column for row in table for column, _ in row})
+    widths = dict.fromkeys(columns, 0)
+    wide = []
+    for row in table:
+        for (column, cell), (following, _) in zip(row, row[1:]):
+            size = max(map(width, cell.lines), default=0)
+            inner = columns[bisect_left(columns, column):bisect_left(columns, following)]
+            if len(inner) == 1:
+                widths[column] = max(widths[column], size)
+            else:
+                wide.append((inner, size))
+    for inner, size in wide:
+        widths[inner[-1]] += max(size - sum(widths[c] + 2 for c in inner) + 2, 0)
+    starts = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
     lines = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            cells = [(i, cell[n] if n < len(cell) else "") for i, cell in enumerate(row)]
-            lines.append("  ".join(text + " " * (widths.get(i, 0) - width(text)) for i, text in cells).rstrip())
+    for row in table:
+        for n in range(max((len(cell.lines) for _, cell in row), default=0)):
+            line, end = [], 0
+            for column, cell in row:
+                text = cell.lines[n] if n < len(cell.lines) else ""
+                line.append(" " * (starts[column] - end) + text)
+                end = starts[column] + width(text)
+            lines.append("".join(line).rstrip())
     return lines
 
 

@@ -201,3 +201,25 @@ def test_visible_text(html, text):
 def test_page_texts(spark):
     pages = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(PAGES)], "doc long, html string")
     assert {r.doc: r.text for r in html_text.page_texts(pages, F.col("doc")).collect()} == {i: t for i, (_, t) in enumerate(PAGES)}
+
+
+def test_tables_with_spans():
+    page = ("<table><tr><th rowspan=2>Name<th colspan=2>Size<th>Note</tr><tr><td>cm<td>inch<td>-</tr>"
+            "<tr><td>Pole<td>300<td>118<td>long</tr></table>")
+    assert html_text.visible_text(page) == "Name  Size       Note\n      cm   inch  -\nPole  300  118   long"
+
+
+def test_buttons_dialogs_and_style_rules():
+    page = ("<style>.gone, #x {display: none} .back {display:none} .back {display:block} @media print {p {display:none}}</style>"
+            "<p class='a gone'>1</p><p id=x>2</p><p class=back>3</p><dialog>4</dialog><dialog open>5</dialog>"
+            "<p><input type=submit value='Send it'><input type=text value=no><input type=reset></p>")
+    assert html_text.visible_text(page).split() == ["3", "5", "Send", "it", "Reset"]
+
+
+def test_deep_pages_take_time_in_proportion():
+    import time
+    start = time.perf_counter()
+    assert html_text.visible_text("<div>" * 50_000 + "deep<p>er") == "deep\n\ner"
+    lists = html_text.visible_text("<ul><li>a" * 4_000)
+    assert lists.count("- a") == 4_000 and len(lists) < 4_000 * 60
+    assert time.perf_counter() - start < 20
