@@ -585,3 +585,12 @@ def stream_late_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.alerts_stream(spark, streams.landing_stream(spark, _landing_source(data_dir)), orders, cust, sent,
                           out, ck).awaitTermination()
     return streams.outbox(spark, out)
+
+
+def stream_unpaid_order_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed files into reminders for orders unpaid two days after they landed; returns the stored reminders."""
+    out, ck = _stream_dirs(spark, "stream_unpaid")
+    payments, cust = (stored(processed(spark, data_dir, t), t.name) for t in (PAYMENTS, CUSTOMERS))
+    streams.unpaid_reminders_stream(spark, streams.landing_stream(spark, _landing_source(data_dir)), payments, cust,
+                                    read_table(spark, data_dir, "sent_reminders"), out, ck).awaitTermination()
+    return streams.unpaid_reminders(spark, out)
