@@ -136,7 +136,7 @@ class DailyRun:
         """Write one task's output, without a log entry, and return it read back."""
         path, df, kind = self._task(table_name)
         if kind == "partitioned":
-            write_partitioned(df, path)
+            write_partitioned(df, path, small_days=table_name == "daily_sales_aggregates")
             return read_partitioned(self.spark, path, df.schema)
         write_table(df, path)
         return self.spark.read.parquet(path)

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from compare import rows_of_spark, same_rows
 from ordermill.operators import quality
 from ordermill.plans import queries as q
@@ -73,6 +75,24 @@ def test_full_rebuild_replaces_and_refresh_keeps_other_partitions(spark, tmp_pat
     assert sorted(r["x"] for r in spark.read.parquet(out).collect()) == [1, 3]
 
 
+def test_partitioned_write_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        computed.add(1)
+        return row
+    rows = spark.sparkContext.parallelize([(dt.date(2025, 3, 1 + i % 9), i) for i in range(900)], 4).map(seen)
+    write_partitioned(spark.createDataFrame(rows, "order_date date, x int"), str(tmp_path / "days"))
+    assert computed.value == 900 and spark.read.parquet(str(tmp_path / "days")).count() == 900
+
+
+def test_folders_of_small_days_are_dealt_out_over_tasks(spark, tmp_path):
+    days = spark.range(200).select(F.date_add(F.lit(dt.date(2025, 1, 1)), F.col("id").cast("int")).alias("order_date"), "id")
+    write_partitioned(days, str(tmp_path / "days"), small_days=True)
+    tasks = {name.split("-")[1] for _, _, files in os.walk(tmp_path / "days") for name in files if name.startswith("part-")}
+    assert len(tasks) > 1 and spark.read.parquet(str(tmp_path / "days")).count() == 200
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = ["a\nb", "a\r\nb", "\r", "\n", " lead", "trail ", "", "  ", None, 'q"uo"te', '"', '""', "a,b", "back\\slash", '\\"', "#c",
              "0012", "NaN", "null", "é漢👩", "\t", "'"]
