@@ -300,7 +300,7 @@ def refresh_daily_sales_partitions(spark: SparkSession, data_dir: str) -> DataFr
     cust = processed(spark, data_dir, CUSTOMERS)
     path = new_run_dir(spark, "daily_sales") + "/daily_sales_aggregates"
     sales = marts.daily_sales_aggregates(s["orders_before"], cust, s["payments_before"])
-    incremental.write_partitioned(sales, path)
+    incremental.write_partitioned(sales, path, small_days=True)
     dates = landing.dates_to_rebuild(s["orders_before"], s["orders_after"], s["payments_before"],
                                      s["payments_after"], s["new_orders"], s["new_payments"])
     incremental.refresh_daily_sales(spark, path, dates, s["orders_after"], cust, s["payments_after"])

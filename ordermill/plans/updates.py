@@ -114,7 +114,8 @@ class LandedFiles:
 
         for name in UPDATED:
             if name in BY_DATE:
-                overwrite_dates(prepared(name), self.run.output_path(name), prepared(f"{name}_days"))
+                overwrite_dates(prepared(name), self.run.output_path(name), prepared(f"{name}_days"),
+                                small_days=name == "daily_sales_aggregates")
             else:
                 write_table(prepared(name), self.run.output_path(name))
         write_table(prepared("quarantined"), f"{self.run.root.rstrip('/')}/quarantine/landing_lines/update_id={update_id}")
