@@ -311,7 +311,7 @@ def order_facts_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the order facts as of REFRESH_SINCE, refresh the dates that later records change, and compare every
     partition with a full rebuild."""
     s = _merge_states(spark, data_dir)
-    items, cust = processed(spark, data_dir, ORDER_ITEMS), processed(spark, data_dir, CUSTOMERS)
+    items, cust = stored(processed(spark, data_dir, ORDER_ITEMS), "order_items"), processed(spark, data_dir, CUSTOMERS)
     path = new_run_dir(spark, "facts_audit") + "/order_facts"
     incremental.write_partitioned(marts.order_facts(items, s["orders_before"], cust), path)
     dates = landing.changed_order_dates(s["orders_before"], s["orders_after"], s["new_orders"])

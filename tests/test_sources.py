@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark, same_rows
 from ordermill.operators import quality
 from ordermill.plans import queries as q
-from ordermill.plans.incremental import write_partitioned
+from ordermill.plans.incremental import stale_rows, write_partitioned
 from ordermill.sources.raw import read_csv_as_strings, read_raw_csv
 from ordermill.sources.sinks import write_csv
 from ordermill.tables import CUSTOMERS
@@ -93,6 +93,19 @@ def test_folders_of_small_days_are_dealt_out_over_tasks(spark, tmp_path):
     assert len(tasks) > 1 and spark.read.parquet(str(tmp_path / "days")).count() == 200
 
 
+def test_stale_rows_compares_values_and_exchanges_digests_only(spark):
+    columns, day, nan = "order_date date, a string, b string, x double", dt.date(2025, 3, 1), float("nan")
+    kept = spark.createDataFrame([(day, "p", None, 1.0), (day, "q", "q", nan), (day, "r", "r", 0.0), (day, "r", "r", 0.0),
+                                  (None, "s", None, None), (None, "t", None, None)], columns)
+    fresh = spark.createDataFrame([(day, None, "p", 1.0), (day, "q", "q", nan), (day, "r", "r", -0.0),
+                                   (None, "s", None, None), (None, "u", None, None)], columns)
+    stale = stale_rows(kept, fresh, "stale")
+    assert {tuple(r) for r in stale.collect()} == {(day, 2), (None, 1)}
+    assert {tuple(r) for r in kept.exceptAll(fresh).groupBy("order_date").count().collect()} == {(day, 2), (None, 1)}
+    exchanged = [line for line in stale._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert exchanged and not any(f"{c}#" in line for line in exchanged for c in ("a", "b", "x"))
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = ["a\nb", "a\r\nb", "\r", "\n", " lead", "trail ", "", "  ", None, 'q"uo"te', '"', '""', "a,b", "back\\slash", '\\"', "#c",
              "0012", "NaN", "null", "é漢👩", "\t", "'"]
