@@ -1,4 +1,4 @@
-"""Text helpers for messages: HTML escaping and money formatting as column expressions."""
+"""Text helpers as column expressions: HTML escaping and money formatting for messages, signatures for comparing texts."""
 
 from __future__ import annotations
 
@@ -31,3 +31,9 @@ def money_text(c) -> Column:
     value = _col(c)
     return F.when(value.isNull() | F.isnan(value), F.lit("")).otherwise(
         F.format_string("%.2f", value))
+
+
+def pair_bits(column: str) -> Column:
+    """64 bits of a text: one for each hash of two neighbouring characters, set if an odd number of pairs has it."""
+    return F.expr(f"""aggregate(split({column}, ''), named_struct('last', '', 'bits', 0L), (s, c) -> named_struct(
+        'last', c, 'bits', s.bits ^ shiftleft(1L, pmod(hash(s.last, c), 64))), s -> s.bits)""")

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import pair_bits
 from ordermill.session import respread, stored
 
 EDITS = 2
@@ -73,12 +74,6 @@ def line_keys(lines: DataFrame, edits: int = EDITS, probing: bool = False, passe
             .drop("edits", "shorter", "segment", "shift"))
 
 
-def pair_bits() -> Column:
-    """64 bits of ``line``: one for each hash of two neighbouring characters, set if an odd number of pairs has it."""
-    return F.expr("""aggregate(split(line, ''), named_struct('last', '', 'bits', 0L), (s, c) -> named_struct(
-        'last', c, 'bits', s.bits ^ shiftleft(1L, pmod(hash(s.last, c), 64))), s -> s.bits)""")
-
-
 def meeting_lines(lines: DataFrame, edits: int = EDITS, passes: int = PASSES) -> DataFrame:
     """``id`` of every line that shares a key with another one; ``lines`` has ``id, line, length``."""
     found = []
@@ -116,7 +111,7 @@ def lines_near_earlier_ones(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     ``lines`` has ``id, line, first``, each line once; ``first`` says where it stands first. See :func:`allowed_edits`.
     """
     sized = lines.select("id", "line", "first", F.length("line").alias("length")).where(F.col("length") >= CHARS_PER_EDIT)
-    near = stored(sized.join(meeting_lines(sized, edits), "id", "left_semi").withColumn("bits", pair_bits()), "near_lines")
+    near = stored(sized.join(meeting_lines(sized, edits), "id", "left_semi").withColumn("bits", pair_bits("line")), "near_lines")
     other = F.struct("first", "id", "length", "bits").alias("other")
 
     def keys(rows: DataFrame, probing: bool) -> DataFrame:

@@ -4,6 +4,9 @@ Two records are compared if their phones or e-mails differ by no more than one s
 swapped with its neighbour. Such texts become equal when each loses at most one letter, so an ordinary join finds them. A contact
 that many customers share is joined together with the name, since on its own it cannot tell them apart.
 
+The more customers there are, the more strangers have a similar phone or e-mail. A pair that is unlike in two details cannot be the
+same customer, so the join itself leaves it out, by small signatures of the three details.
+
 How much each agreement counts is learned without known matches. How often strangers agree is measured on random pairs, and how
 often the same customer does by expectation-maximisation on the compared ones.
 """
@@ -14,13 +17,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import pair_bits
 from ordermill.session import stored
 
 FIELDS = ["full_name", "email", "phone"]
 # Edit distances 0, 1 and 2 are told apart; UNLIKE is any larger one, UNKNOWN a field that one side lacks.
 UNLIKE, UNKNOWN = 3, 4
 # A contact key that more known customers than this share is joined together with the name.
-SHARED_BY = 20
+SHARED_BY = 200
+# One edit changes at most four pairs of neighbouring characters, and with them as many bits of a signature.
+BITS_PER_EDIT = 4
+BITS = [f"{field}_bits" for field in FIELDS]
 ROUNDS = 200
 
 
@@ -37,24 +44,36 @@ def _slips(text: Column) -> Column:
 
 
 def _contact_keys(people: DataFrame, id_column: str) -> DataFrame:
-    """(id, name, key) for each phone and each e-mail name, the part before the @."""
+    """(id, name, signatures, key) for each phone and each e-mail name, the part before the @."""
     mailbox = F.substring_index("email", "@", 1)
     # The leading letter keeps phones and e-mails apart.
     kinds = [_slips(F.concat(F.lit("p"), "phone")), _slips(F.concat(F.lit("e"), mailbox))]
     keys = F.concat(*[F.coalesce(k, F.array().cast("array<bigint>")) for k in kinds])
-    return people.select(id_column, "full_name", F.explode(keys).alias("key"))
+    return people.select(id_column, "full_name", *BITS, F.explode(keys).alias("key"))
+
+
+def _unlike_in_one_at_most(unlike: list[Column]) -> Column:
+    """Whether no more than one of the conditions holds; an unknown one does not."""
+    return sum(F.coalesce(c.cast("int"), F.lit(0)) for c in unlike) <= 1
 
 
 def _candidates(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Different (record_id, customer_id) pairs with a contact in common, up to a slip on each side."""
-    a, b = _contact_keys(incoming, "record_id"), _contact_keys(known, "customer_id")
+    """Different (record_id, customer_id) pairs with a contact in common, up to a slip on each side.
+
+    Pairs whose signatures show that they are unlike in two details are left out.
+    """
+    a = _contact_keys(incoming, "record_id")
+    b = _contact_keys(known, "customer_id").withColumnsRenamed({c: f"known_{c}" for c in BITS})
+    alike = _unlike_in_one_at_most(
+        [F.bit_count(F.col(c).bitwiseXOR(F.col(f"known_{c}"))) > BITS_PER_EDIT * (UNLIKE - 1) for c in BITS])
     shared = stored(b.groupBy("key").count().where(F.col("count") > SHARED_BY).select("key"), "shared_contacts")
 
     def with_name(rows: DataFrame) -> DataFrame:
         return rows.join(shared, "key", "left_semi").withColumn("name_key", F.explode(_slips(F.col("full_name"))))
     rare = a.join(b.drop("full_name").join(shared, "key", "left_anti"), "key")
     common = with_name(a).drop("full_name").join(with_name(b).drop("full_name"), ["key", "name_key"])
-    return rare.select("record_id", "customer_id").unionByName(common.select("record_id", "customer_id")).distinct()
+    pairs = [met.where(alike).select("record_id", "customer_id") for met in (rare, common)]
+    return pairs[0].unionByName(pairs[1]).distinct()
 
 
 def _likeness(field: str) -> Column:
@@ -110,13 +129,15 @@ def match_customers(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     sides = []
     for people, key in ((known, "customer_id"), (incoming, "record_id")):
-        sides.append(stored(people.where(F.col(key).isNotNull()).select(key, *[_plain(c).alias(c) for c in FIELDS]), "people"))
+        plain = people.where(F.col(key).isNotNull()).select(key, *[_plain(c).alias(c) for c in FIELDS])
+        sides.append(stored(plain.withColumns({bits: pair_bits(c) for bits, c in zip(BITS, FIELDS)}), "people"))
     known, incoming = sides
     total = max(known.count(), 1)
     # About one random partner for each record.
     drawn = (incoming.select("record_id", F.pmod(F.xxhash64("record_id"), F.lit(total)).alias("draw"))
              .join(known.select("customer_id", F.pmod(F.xxhash64("customer_id"), F.lit(total)).alias("draw")), "draw"))
-    pairs = stored(_compared(_candidates(known, incoming), known, incoming), "compared_pairs")
+    pairs = _compared(_candidates(known, incoming), known, incoming)
+    pairs = stored(pairs.where(_unlike_in_one_at_most([F.col(c) == UNLIKE for c in FIELDS])), "compared_pairs")
     patterns = _patterns(pairs)
     odds = learn_odds(patterns, _patterns(_compared(drawn.drop("draw"), known, incoming)), total)
     rows = [(*map(int, p[:-1]), float(o)) for p, o in zip(patterns, odds)]
