@@ -26,6 +26,9 @@ CSV_TEXT_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Rows per CSV file at most. A file whose fields may hold line breaks is read by one task, so large tables need many files.
+MAX_ROWS_PER_CSV_FILE = 500_000
+
 # What a quoted empty field is read as at first, to tell it from NULL: a code point that no text may contain.
 _EMPTY = "\uffff"
 
@@ -37,7 +40,8 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, comma-separated, timestamps as ``yyyy-MM-dd HH:mm:ss``, text kept byte for byte."""
-    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).option("quoteAll", "false").csv(path)
+    (df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).option("quoteAll", "false")
+     .option("maxRecordsPerFile", MAX_ROWS_PER_CSV_FILE).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from compare import rows_of_spark, same_rows
 from ordermill.operators import quality
 from ordermill.plans import queries as q
 from ordermill.plans.incremental import stale_rows, write_partitioned
+from ordermill.sources import sinks
 from ordermill.sources.raw import read_csv_as_strings, read_raw_csv
 from ordermill.sources.sinks import write_csv
 from ordermill.tables import CUSTOMERS
@@ -39,6 +40,18 @@ def test_typed_csv_binds_by_position(spark, tmp_path):
     assert rows["C3"]["signup_date"] == dt.date(2025, 1, 7) and rows["C3"]["phone"] is None
 
 
+def test_large_csv_tables_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_ROWS_PER_CSV_FILE", 10, raising=False)
+    # Made up for the test: names with a line break.
+    people = spark.range(35).coalesce(1).selectExpr(
+        "concat('C', id) customer_id", "concat('Buyer\\n', id) full_name", "'' email", "DATE'2025-01-05' signup_date",
+        "CAST(NULL AS STRING) phone", "'North' region")
+    path = str(tmp_path / "many.csv")
+    write_csv(people, path)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 4
+    assert sorted(map(tuple, read_raw_csv(spark, path, CUSTOMERS).collect())) == sorted(map(tuple, people.collect()))
+
+
 def test_string_table_schema_check(spark, tmp_path):
     path = str(tmp_path / "customers_csv.csv")
     _write(path, CUSTOMERS_CSV)
