@@ -4,10 +4,13 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ordermill.llm import exact_dedup, line_dedup, mixing, sharding
+from ordermill.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -171,3 +174,15 @@ def test_short_near_copies_go(documents):
     rows = [(1, "The red barn.\nIt is 5."), (2, "The, red barn.\nIt is 6."), (3, "The old barns.")]
     got = line_dedup.without_repeated_lines(documents(rows)).collect()
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "It is 6.", 3: "The old barns."}
+
+
+def test_lines_without_near_copies_are_not_stored(spark, documents):
+    import random
+    rnd = random.Random(5)
+    rows = [(i, "\n".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz ", k=1000)) for _ in range(5))) for i in range(200)]
+    rows.append((200, rows[0][1].replace("a", "b", 1)))
+    root = Path(urlparse(work_dir(spark)).path)
+    before = set(root.glob("*"))
+    removed = {r.doc_id: r.n_removed for r in line_dedup.without_repeated_lines(documents(rows)).collect() if r.n_removed}
+    written = sum(f.stat().st_size for new in set(root.glob("*")) - before for f in new.rglob("*") if f.is_file())
+    assert removed == {200: 5} and 0 < written < sum(len(r[1]) for r in rows) / 4
